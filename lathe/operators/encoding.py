@@ -119,7 +119,8 @@ def fit_category_encoder(df: DataFrame, columns: Sequence[str]) -> CategoryEncod
     # counts as metadata, so fitting needs no pass over the data.
     empty = df.limit(0)
     meta_cols = [
-        F.lit(0.0).alias(f"{c}_idx", metadata={"ml_attr": {"type": "nominal", "vals": labels[c]}}) for c in columns
+        F.lit(0.0).alias(f"{c}_idx", metadata={"ml_attr": {"type": "nominal", "num_vals": len(labels[c])}})
+        for c in columns
     ]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_vec" for c in columns], dropLast=True

@@ -7,19 +7,25 @@ DataFrame rather than a driver-side number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: n, r2 = 1 - SSE/SST (NULL when SST is 0) and rmse = sqrt(SSE/n)."""
+def regression_metrics(
+    df: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()
+) -> DataFrame:
+    """n, r2 = 1 - SSE/SST (NULL when SST is 0) and rmse = sqrt(SSE/n), per group of ``by``."""
     err = F.col(label).cast("double") - F.col(prediction).cast("double")
-    sums = df.agg(
+    grouped = df.groupBy(*by) if by else df
+    sums = grouped.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(err * err).alias("sse"),
         (F.var_pop(F.col(label).cast("double")) * F.count(F.lit(1))).alias("sst"),
     )
     return sums.select(
+        *by,
         "n",
         (F.lit(1.0) - F.try_divide("sse", "sst")).alias("r2"),
         F.sqrt(F.try_divide("sse", F.col("n").cast("double"))).alias("rmse"),
