@@ -307,7 +307,7 @@ def _churn_tuned(spark: SparkSession, source: str):
         spark, est, maps, train, 0.9, INNER_SEED, key_cols=KEY, kind="classification", parallelism=_parallelism(spark)
     )
     model = PipelineModel(stages=[*pipeline.stages, result.best_model])
-    save_model(model, job_path(spark, source, "churn_model"))
+    save_model(model, _churn_model_path(spark, source))
     return feats, model, names, est, result
 
 
@@ -368,9 +368,17 @@ def churn_logistic_fit(spark: SparkSession, source: str) -> DataFrame:
     return weights_table(spark, model, names)
 
 
+def _churn_model_path(spark: SparkSession, source: str) -> str:
+    return job_path(spark, source, "churn_model", spark.sparkContext.applicationId)
+
+
 def churn_model(spark: SparkSession, source: str) -> PipelineModel:
-    """The saved churn pipeline (encoders, assembler, tuned model); tuned and saved first if absent."""
-    path = job_path(spark, source, "churn_model")
+    """The saved churn pipeline (encoders, assembler, tuned model); tuned and saved first if absent.
+
+    Saved models are kept per Spark application, so a run never picks up a
+    model fitted by other code on other data.
+    """
+    path = _churn_model_path(spark, source)
     try:
         return PipelineModel.load(path)
     except Exception:

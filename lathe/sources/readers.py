@@ -38,8 +38,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, h
 
 
 def read_table_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an export as a stream of arriving Parquet files with its declared schema."""
+    """Read an export as a stream of arriving Parquet files with its declared schema.
+
+    An export is either a folder of part files, watched as it is, or a single
+    file, in which case its folder is watched for files of that name only.
+    """
+    path = table_path(source, name)
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(source, name))
+    files = spark.read.schema(TABLES[name]).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1]):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
+    return reader.parquet(path)
