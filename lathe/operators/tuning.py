@@ -116,3 +116,21 @@ def scores_table(spark: SparkSession, result: GridResult, columns: dict[str, Par
         rows.append(tuple(float(pm[p]) for p in columns.values()) + tuple(sc.get(k) for k in score_names.values()))
     schema = ", ".join([f"{c} double" for c in columns] + [f"{c} double" for c in score_names])
     return spark.createDataFrame(rows, schema)
+
+
+ROWS_PER_PARTITION = 100_000
+
+
+def training_frame(df: DataFrame, rows: int | None = None, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Cache model inputs in partitions sized by row count.
+
+    Iterative fits make one pass over their input per iteration, so the
+    input is cached once.  Its partition count follows the data (about
+    ``rows_per_partition`` rows each): large inputs spread over the whole
+    cluster, while small ones are not split into tasks that cost more to
+    schedule than to run.  Explicit repartitioning keeps its partition count
+    under adaptive execution.
+    """
+    rows = df.count() if rows is None else rows
+    partitions = max(1, -(-rows // rows_per_partition))
+    return df.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)

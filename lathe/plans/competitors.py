@@ -16,6 +16,7 @@ from lathe.operators.clustering import centres_table, fit_kmeans, sweep
 from lathe.operators.encoding import as_array, assembler, category_dictionary, fit_category_encoder, one_hot_arrays
 from lathe.operators.linear import linear_regression, weights_table
 from lathe.operators.metrics import regression_metrics
+from lathe.operators.tuning import training_frame
 from lathe.session import job_path
 from lathe.sources.readers import read_table
 from lathe.sources.schemas import KEYS
@@ -79,14 +80,16 @@ def fit_repetitions_model(spark: SparkSession, source: str):
     """Ordinary least squares of repetitions on gender indicators, age, height and weight."""
     df = usable_competitors(spark, source).persist(StorageLevel.MEMORY_AND_DISK)
     encoder = fit_category_encoder(df, ["gender"])
-    feats = (
+    feats = training_frame(
         assembler(["gender_vec", *NUMERIC])
         .transform(encoder.model.transform(df))
         .withColumn("label", F.col("no_of_reps").cast("double"))
+        .select("competitor_id", "label", "features")
     )
+    df.unpersist()
     model = linear_regression(solver="normal").fit(feats)
     names = encoder.indicator_names() + NUMERIC
-    return df, feats, model, names
+    return feats, model, names
 
 
 def reps_regression(spark: SparkSession, source: str) -> DataFrame:
@@ -97,7 +100,7 @@ def reps_regression(spark: SparkSession, source: str) -> DataFrame:
     """
     out = job_path(spark, source, "reps_regression")
     all_rows = competitor_rows(spark, source)
-    df, feats, model, names = fit_repetitions_model(spark, source)
+    feats, model, names = fit_repetitions_model(spark, source)
     try:
         write_table(weights_table(spark, model, names), f"{out}/coefficients")
         write_table(
@@ -112,32 +115,35 @@ def reps_regression(spark: SparkSession, source: str) -> DataFrame:
         preds = model.transform(feats).select("competitor_id", "label", F.col("prediction").cast("double"))
         write_table(preds, f"{out}/predictions")
     finally:
-        df.unpersist()
+        feats.unpersist()
     return read_back(spark, f"{out}/predictions")
 
 
 def reps_ols_coefficients(spark: SparkSession, source: str) -> DataFrame:
     """Intercept and weights of the repetitions model, named by feature and gender level."""
-    df, _, model, names = fit_repetitions_model(spark, source)
+    feats, model, names = fit_repetitions_model(spark, source)
     table = weights_table(spark, model, names)
-    df.unpersist()
+    feats.unpersist()
     return table
 
 
 def reps_train_metrics(spark: SparkSession, source: str) -> DataFrame:
     """R2 and RMSE of the repetitions model on the rows it was fitted on."""
     out = job_path(spark, source, "reps_train_metrics")
-    df, feats, model, _ = fit_repetitions_model(spark, source)
+    feats, model, _ = fit_repetitions_model(spark, source)
     try:
         write_table(regression_metrics(model.transform(feats)), out)
     finally:
-        df.unpersist()
+        feats.unpersist()
     return read_back(spark, out)
 
 
 def _cluster_input(spark: SparkSession, source: str):
-    feats, names = feature_frame(usable_competitors(spark, source))
-    return feats.persist(StorageLevel.MEMORY_AND_DISK), names
+    df = usable_competitors(spark, source).persist(StorageLevel.MEMORY_AND_DISK)
+    feats, names = feature_frame(df)
+    feats = training_frame(feats)
+    df.unpersist()
+    return feats, names
 
 
 def fit_competitor_clusters(spark: SparkSession, source: str, k: int = 4, seed: int = SEED):
@@ -178,10 +184,7 @@ def competitor_cluster_sizes(spark: SparkSession, source: str) -> DataFrame:
 def competitor_segmentation(spark: SparkSession, source: str) -> DataFrame:
     """Sizes, cost and silhouette of k-means fits for k = 2 to 8 over cached features."""
     feats, _ = _cluster_input(spark, source)
-    try:
-        result = sweep(spark, feats, range(2, 9), SEED)
-    finally:
-        pass
+    result = sweep(spark, feats, range(2, 9), SEED)
     out = job_path(spark, source, "competitor_segmentation")
     write_table(result, out)
     feats.unpersist()

@@ -24,7 +24,7 @@ from lathe.operators.encoding import (
 from lathe.operators.linear import linear_regression, weights_table
 from lathe.operators.metrics import regression_metrics
 from lathe.operators.profile import correlation_matrix, correlations_with, describe
-from lathe.operators.tuning import grid, grid_search, scores_table
+from lathe.operators.tuning import grid, grid_search, scores_table, training_frame
 from lathe.session import job_path
 from lathe.sources.readers import read_table
 from lathe.sources.schemas import HOUSE_SALES, KEYS
@@ -189,9 +189,10 @@ def _grid():
 
 def _tuned(spark: SparkSession, source: str):
     """Encode usable sales, split 80/20 by key, tune on training, refit the best."""
-    df = usable_sales(spark, source)
+    df = usable_sales(spark, source).persist(StorageLevel.MEMORY_AND_DISK)
     pipeline, names = _encode(df)
-    feats = label_split(pipeline.transform(df), KEY, 0.8, SEED).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = training_frame(label_split(pipeline.transform(df), KEY, 0.8, SEED).select(*KEY, "split", "label", "features"))
+    df.unpersist()
     train = feats.where(F.col("split") == "train")
     est, maps = _grid()
     result = grid_search(spark, est, maps, train, 0.8, INNER_SEED, key_cols=KEY)
@@ -261,7 +262,7 @@ def house_price_holdout_regression(spark: SparkSession, source: str) -> DataFram
     train_raw = train_raw.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pipeline, _ = _encode(train_raw)
-        train = pipeline.transform(train_raw).persist(StorageLevel.MEMORY_AND_DISK)
+        train = training_frame(pipeline.transform(train_raw).select(*KEY, "label", "features"))
         est, maps = _grid()
         result = grid_search(spark, est, maps, train, 0.8, INNER_SEED, key_cols=KEY)
         fitted = PipelineModel(stages=[*pipeline.stages, result.best_model])
@@ -282,9 +283,10 @@ def house_price_holdout_regression(spark: SparkSession, source: str) -> DataFram
 
 def house_regularization_path(spark: SparkSession, source: str) -> DataFrame:
     """Weights of the price model for each of the nine grid penalties, fitted on all usable sales."""
-    df = usable_sales(spark, source)
+    df = usable_sales(spark, source).persist(StorageLevel.MEMORY_AND_DISK)
     pipeline, names = _encode(df)
-    feats = pipeline.transform(df).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    feats = training_frame(pipeline.transform(df).select("label", "features"))
+    df.unpersist()
     est, maps = _grid()
     try:
         from multiprocessing.pool import ThreadPool

@@ -24,7 +24,7 @@ from lathe.operators.encoding import assembler, category_dictionary, fit_categor
 from lathe.operators.linear import linear_regression, logistic_regression, weights_table
 from lathe.operators.metrics import binary_summary, class_rates, confusion_matrix, regression_metrics
 from lathe.operators.profile import correlation_matrix
-from lathe.operators.tuning import grid, grid_search, scores_table
+from lathe.operators.tuning import grid, grid_search, scores_table, training_frame
 from lathe.session import job_path
 from lathe.sources.readers import read_table
 from lathe.sources.schemas import KEYS
@@ -250,9 +250,13 @@ def _prepared(spark: SparkSession, source: str, label: str):
     df = df.withColumn(
         "label",
         F.col("next_month_views").cast("double") if label == "views" else label_not_positive("next_month_views").cast("double"),
-    )
-    pipeline, names = _features(df)
-    feats = label_split(pipeline.transform(df), KEY, 0.9, SEED).persist(StorageLevel.MEMORY_AND_DISK)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pipeline, names = _features(df)
+        feats = training_frame(label_split(pipeline.transform(df), KEY, 0.9, SEED).select(*KEY, "split", "label", "features"))
+        feats.count()
+    finally:
+        df.unpersist()
     return feats, pipeline, names
 
 
@@ -363,8 +367,15 @@ def churn_classifier(spark: SparkSession, source: str) -> DataFrame:
 def churn_logistic_fit(spark: SparkSession, source: str) -> DataFrame:
     """Weights of one logistic churn model (regParam 0.001, no L1 part) on all usable observations."""
     df = model_rows(spark, source).withColumn("label", label_not_positive("next_month_views").cast("double"))
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     pipeline, names = _features(df)
-    model = logistic_regression(reg_param=0.001, elastic_net=0.0).fit(pipeline.transform(df))
+    feats = training_frame(pipeline.transform(df).select("label", "features"))
+    feats.count()
+    df.unpersist()
+    try:
+        model = logistic_regression(reg_param=0.001, elastic_net=0.0).fit(feats)
+    finally:
+        feats.unpersist()
     return weights_table(spark, model, names)
 
 

@@ -17,6 +17,7 @@ from lathe.functions.columns import EUROPEAN_COUNTRIES, KEPT_COUNTRIES, group_va
 from lathe.functions.split import label_rows_split
 from lathe.operators.encoding import as_array, assembler, category_dictionary
 from lathe.operators.metrics import accuracy
+from lathe.operators.tuning import training_frame
 from lathe.operators.sketches import approx_quantiles, lower_median
 from lathe.operators.trees import decision_tree, leaf_rules, random_forest, rule_table
 from lathe.session import job_path
@@ -151,9 +152,10 @@ def trial_feature_vectors(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _split_features(spark: SparkSession, source: str):
-    rows = label_rows_split(usable_trials(spark, source), 0.8, SEED)
+    rows = label_rows_split(usable_trials(spark, source), 0.8, SEED).persist(StorageLevel.MEMORY_AND_DISK)
     feats, labels = _indexed(rows)
-    feats = feats.withColumn("label", F.col("label").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = training_frame(feats.withColumn("label", F.col("label").cast("double")))
+    rows.unpersist()
     return feats, labels
 
 
