@@ -44,7 +44,7 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _pearson(a: Column, b: Column) -> Column:
     """Pearson correlation; NULL when either side is constant, clamped to [-1, 1]."""
     r = F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def _pair(df_cols: dict[str, Column], a: str, b: str, pairwise: bool) -> tuple[Column, Column, Column]:

@@ -73,7 +73,8 @@ FROM house_sales"""
 
 def _corr_sql(a: str, b: str) -> str:
     x, y = f'coalesce(CAST("{a}" AS DOUBLE), 0)', f'coalesce(CAST("{b}" AS DOUBLE), 0)'
-    return f"greatest(-1.0, least(1.0, covar_pop({x}, {y}) / NULLIF(sqrt(var_pop({x}) * var_pop({y})), 0)))"
+    r = f"covar_pop({x}, {y}) / NULLIF(sqrt(var_pop({x}) * var_pop({y})), 0)"
+    return f"CASE WHEN {r} IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, {r})) END"
 
 
 # Correlation of each candidate column with price, NULL counted as 0.

@@ -137,9 +137,10 @@ def _corr_matrix_sql() -> str:
         for b in CORRELATED:
             both = f"{val(a)} IS NOT NULL AND {val(b)} IS NOT NULL"
             x, y = f"CASE WHEN {both} THEN {val(a)} END", f"CASE WHEN {both} THEN {val(b)} END"
+            r = f"covar_pop({x}, {y}) / NULLIF(sqrt(var_pop({x}) * var_pop({y})), 0)"
             parts.append(
                 f"SELECT '{a}' AS column_1, '{b}' AS column_2, "
-                f"greatest(-1.0, least(1.0, covar_pop({x}, {y}) / NULLIF(sqrt(var_pop({x}) * var_pop({y})), 0))) AS corr, "
+                f"CASE WHEN {r} IS NULL THEN NULL ELSE greatest(-1.0, least(1.0, {r})) END AS corr, "
                 f"count(CASE WHEN {both} THEN 1 END) AS n FROM chapter_views"
             )
     return "\nUNION ALL\n".join(parts)
