@@ -50,7 +50,7 @@ def load_observations(spark: SparkSession, raw: DataFrame, table: str, quarantin
         .dropDuplicates(KEYS["chapter_views"])
         .withColumn("observation_month", month_of("observation_date"))
     )
-    write_partitions(clean, table, ["observation_month"])
+    write_partitions(clean, table, ["observation_month"], spread_by=["subscriber_id"])
     return read_back(spark, table).select(*OBSERVATION_COLUMNS)
 
 

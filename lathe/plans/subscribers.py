@@ -418,5 +418,5 @@ def churn_scoring_batch(spark: SparkSession, source: str) -> DataFrame:
     rows = prepare_for_scoring(observations(spark, source)).dropDuplicates(KEY)
     out = job_path(spark, source, "churn_scoring_batch")
     scored = score_churn(model, rows).withColumn("observation_month", month_of("observation_date"))
-    write_partitions(scored, out, ["observation_month"])
+    write_partitions(scored, out, ["observation_month"], spread_by=["subscriber_id"])
     return read_back(spark, out).select(*KEY, "probability", "prediction")

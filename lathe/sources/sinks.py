@@ -15,12 +15,22 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     writer.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], spread_by: Sequence[str] | None = None
+) -> None:
     """Overwrite only the partitions present in ``df``; other partitions are kept.
 
     Rewriting the same input therefore rewrites the same partitions with the
     same rows, which makes a rerun (also after a stop midway) idempotent.
+
+    With ``spread_by`` the rows are first range-partitioned by the partition
+    columns and then those columns, so each task writes one or two table
+    partitions instead of a file for every partition it holds, and a large
+    partition value is still split over many tasks by the ``spread_by``
+    ranges.
     """
+    if spread_by:
+        df = df.repartitionByRange(*partition_by, *spread_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
