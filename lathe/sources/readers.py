@@ -23,13 +23,24 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(source, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    header: bool = True,
+    null_value: str | None = None,
+) -> DataFrame:
     """Read CSV files (a file, a folder or a glob such as ``dir/part-r-*.csv``) as one table.
 
     With a schema the files are read once; without one Spark infers the
-    column types from the data, which costs an extra pass.
+    column types from the data, which costs an extra pass.  ``null_value``
+    is the text that marks NULL; by default an empty field is NULL, and so
+    is a quoted empty string, so exports that keep empty strings should mark
+    NULL with their own text (such as ``\\N``).
     """
     reader = spark.read.option("header", header)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is not None:
         reader = reader.schema(schema)
     else:
