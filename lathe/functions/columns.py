@@ -25,8 +25,12 @@ def _col(c: str | Column) -> Column:
 
 
 def is_false(flag: str | Column) -> Column:
-    """True only where the flag is false; a NULL flag counts as not false."""
-    return F.coalesce(_col(flag) == F.lit(False), F.lit(False))
+    """True only where the flag is false; a NULL flag counts as not false.
+
+    A null-safe comparison is never NULL itself and, unlike a ``coalesce``,
+    is pushed down to the Parquet scan as a row-group filter.
+    """
+    return _col(flag).eqNullSafe(F.lit(False))
 
 
 def keep_false(df: DataFrame, flag: str) -> DataFrame:
