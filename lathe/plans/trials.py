@@ -235,3 +235,32 @@ def trial_conversion_trees(spark: SparkSession, source: str) -> DataFrame:
     finally:
         feats.unpersist()
     return read_back(spark, f"{out}/report")
+
+
+def _importances(spark: SparkSession, model, model_name: str) -> DataFrame:
+    """One row per feature: its share of the model's total impurity decrease (1 in all, 0 each for a tree without splits)."""
+    weights = model.featureImportances.toArray().tolist()
+    rows = [(model_name, name, float(w)) for name, w in zip(FEATURES, weights)]
+    return spark.createDataFrame(rows, "model string, feature string, importance double")
+
+
+def trial_forest_importances(spark: SparkSession, source: str) -> DataFrame:
+    """Importance of each conversion feature in the 20-tree forest, named by feature.
+
+    Importances are the forest's mean impurity decrease per feature,
+    normalised to sum to 1; they show which trial signals the forest relies
+    on, the table form of reading the printed trees.
+    """
+    feats, labels = _split_features(spark, source)
+    try:
+        forest = _fit_forest(spark, source, feats, labels)
+    finally:
+        feats.unpersist()
+    return _importances(spark, forest, "random_forest")
+
+
+def trial_tree_importances(spark: SparkSession, source: str) -> DataFrame:
+    """Importance of each conversion feature in the depth-3 tree, named by feature."""
+    feats, _, tree = _fit_tree(spark, source)
+    feats.unpersist()
+    return _importances(spark, tree, "decision_tree")

@@ -152,3 +152,10 @@ def test_als_holdout_counts_add_up(spark, small):
     usable = courses.ratings(spark, small).count()
     assert r.n_train + r.n_holdout == usable and r.n_scored <= r.n_holdout and r.rmse >= 0
     assert abs(r.n_holdout - 0.1 * usable) < 0.03 * usable
+
+
+def test_importances_are_shares_of_named_features(spark, small):
+    for job in (trials.trial_forest_importances, trials.trial_tree_importances):
+        imp = job(spark, small).toPandas()
+        assert imp.feature.tolist() == trials.FEATURES
+        assert (imp.importance >= 0).all() and abs(imp.importance.sum() - 1) < 1e-9
