@@ -24,6 +24,37 @@ from lathe.sources.sinks import read_back, write_partitions, write_table
 OBSERVATION_COLUMNS = [f.name for f in CHAPTER_VIEWS.fields]
 SALE_COLUMNS = ["id", "sale_date"] + [f.name for f in HOUSE_SALES.fields if f.name not in ("id", "date")]
 
+# Valid observations, each once: key present and no negative count or age.
+CLEAN_OBSERVATIONS_SQL = """
+SELECT DISTINCT * FROM chapter_views
+WHERE subscriber_id IS NOT NULL AND observation_date IS NOT NULL
+  AND coalesce(all_time_views, 0) >= 0 AND coalesce(last_month_views, 0) >= 0
+  AND coalesce(next_month_views, 0) >= 0 AND coalesce(age, 0) >= 0
+"""
+
+# Every observation once: merged batches replace rows by key, and copies of a key are equal.
+MERGED_OBSERVATIONS_SQL = "SELECT DISTINCT * FROM chapter_views"
+
+# Sales whose date names a real day, each once, with that day.
+CLEAN_SALES_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN regexp_full_match("date", '[0-9]{8}T000000')
+                 THEN CAST(try_strptime(substr("date", 1, 8), '%Y%m%d') AS DATE) END AS sale_date
+  FROM house_sales)
+SELECT DISTINCT id, sale_date, price, bedrooms, bathrooms, sqft_living, sqft_lot, floors, waterfront, "view",
+       "condition", grade, sqft_above, sqft_basement, yr_built, yr_renovated, zipcode, lat, "long",
+       sqft_living15, sqft_lot15
+FROM s WHERE sale_date IS NOT NULL
+"""
+
+# Views with 32-bit ids and a proportion, every row kept.
+ACCEPTED_VIEWS_SQL = """
+SELECT CAST(user_id AS INTEGER) AS user_id, CAST(course_id AS INTEGER) AS course_id, proportion_watched
+FROM course_views
+WHERE user_id BETWEEN -2147483648 AND 2147483647 AND course_id BETWEEN -2147483648 AND 2147483647
+  AND proportion_watched IS NOT NULL
+"""
+
 
 def _reasons(checks: list[tuple[Column, str]]) -> Column:
     """All failed checks of a row joined by '; ', or NULL when it passes."""

@@ -28,7 +28,8 @@ SEED = 42
 FEATURES = ["country_group", "rebill_period", "chapter_access_count", "seconds_watched"]
 OUTPUT = ["split", "country_group", "rebill_period", "chapter_access_count", "seconds_watched", "label"]
 
-_GROUP_SQL = (
+# A trial's country group as a SQL CASE expression over its country code.
+COUNTRY_GROUP_SQL = (
     "CASE WHEN country IN ({kept}) THEN country WHEN country IN ({eu}) THEN 'EUROPE' ELSE 'OTHER' END".format(
         kept=", ".join(f"'{c}'" for c in KEPT_COUNTRIES), eu=", ".join(f"'{c}'" for c in EUROPEAN_COUNTRIES)
     )
@@ -36,7 +37,7 @@ _GROUP_SQL = (
 
 # Group of every distinct country value (NULL included) with its trials.
 COUNTRY_GROUPS_SQL = f"""
-SELECT country, {_GROUP_SQL} AS country_group, count(*) AS trials FROM free_trials GROUP BY country
+SELECT country, {COUNTRY_GROUP_SQL} AS country_group, count(*) AS trials FROM free_trials GROUP BY country
 """
 
 # Every trial with its conversion label.
@@ -48,7 +49,7 @@ FROM free_trials
 
 # Group indices by trials descending, ties by name.
 GROUP_DECODE_SQL = f"""
-WITH g AS (SELECT {_GROUP_SQL} AS country_group, count(*) AS trials FROM free_trials GROUP BY 1)
+WITH g AS (SELECT {COUNTRY_GROUP_SQL} AS country_group, count(*) AS trials FROM free_trials GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY trials DESC, country_group) - 1 AS DOUBLE) AS country_index,
        country_group, trials
 FROM g
@@ -56,7 +57,7 @@ FROM g
 
 # Trials, conversions, conversion rate and lower median of chapters per group.
 CONVERSION_BY_GROUP_SQL = f"""
-WITH t AS (SELECT {_GROUP_SQL} AS country_group, payments_made, chapter_access_count FROM free_trials),
+WITH t AS (SELECT {COUNTRY_GROUP_SQL} AS country_group, payments_made, chapter_access_count FROM free_trials),
 h AS (SELECT country_group, chapter_access_count AS v, count(*) AS n FROM t GROUP BY 1, 2),
 c AS (SELECT country_group, v, sum(n) OVER (PARTITION BY country_group ORDER BY v) AS cum,
              sum(n) OVER (PARTITION BY country_group) AS total FROM h),
@@ -69,7 +70,7 @@ FROM a JOIN m USING (country_group)
 
 # Model inputs of every trial with a watch time: group index and three numbers, with the label.
 FEATURE_VECTORS_SQL = f"""
-WITH t AS (SELECT {_GROUP_SQL} AS country_group, * FROM free_trials WHERE seconds_watched IS NOT NULL),
+WITH t AS (SELECT {COUNTRY_GROUP_SQL} AS country_group, * FROM free_trials WHERE seconds_watched IS NOT NULL),
 g AS (SELECT country_group, row_number() OVER (ORDER BY count(*) DESC, country_group) - 1 AS idx
       FROM t GROUP BY country_group)
 SELECT [CAST(idx AS DOUBLE), CAST(rebill_period AS DOUBLE), CAST(chapter_access_count AS DOUBLE),
