@@ -36,6 +36,33 @@ FROM c
 """
 
 
+# Gender indicators per competitor: position i is 1 for the level with index i; the last level is all zeros.
+GENDER_ONE_HOT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM competitors WHERE gender IS NOT NULL),
+lv AS (SELECT gender, row_number() OVER (ORDER BY count(*) DESC, gender) - 1 AS idx, count(*) OVER () AS levels
+       FROM d GROUP BY gender)
+SELECT competitor_id,
+       list_transform(range(levels - 1), lambda i: CASE WHEN i = idx THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)
+         AS gender_vector
+FROM d JOIN lv USING (gender)
+"""
+
+# Clustering features per usable competitor: gender indicators, then age, height, weight and repetitions.
+FEATURES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM competitors
+           WHERE gender IS NOT NULL AND age IS NOT NULL AND height IS NOT NULL AND weight IS NOT NULL
+             AND no_of_reps IS NOT NULL),
+lv AS (SELECT gender, row_number() OVER (ORDER BY count(*) DESC, gender) - 1 AS idx, count(*) OVER () AS levels
+       FROM d GROUP BY gender)
+SELECT competitor_id,
+       list_concat(
+         list_transform(range(levels - 1), lambda i: CASE WHEN i = idx THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END),
+         [CAST(age AS DOUBLE), CAST(height AS DOUBLE), CAST(weight AS DOUBLE), CAST(no_of_reps AS DOUBLE)]
+       ) AS features
+FROM d JOIN lv USING (gender)
+"""
+
+
 def competitor_rows(spark: SparkSession, source: str) -> DataFrame:
     """One row per competitor id."""
     return read_table(spark, source, "competitors").dropDuplicates(KEYS["competitors"])

@@ -103,6 +103,49 @@ FROM c
 """
 
 
+
+def _levels_sql(column: str) -> str:
+    """A CTE of one code column's levels: index by count descending, ties by the code's text, and level count."""
+    return (
+        f'lv_{column} AS (SELECT "{column}" AS code, '
+        f'row_number() OVER (ORDER BY count(*) DESC, CAST("{column}" AS VARCHAR)) - 1 AS idx, '
+        f'count(*) OVER () AS levels FROM d GROUP BY "{column}")'
+    )
+
+
+def _indicators_sql(column: str) -> str:
+    return (
+        f"list_transform(range(lv_{column}.levels - 1), "
+        f"lambda i: CASE WHEN i = lv_{column}.idx THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)"
+    )
+
+
+def _level_joins_sql(columns) -> str:
+    return " ".join(f'JOIN lv_{c} ON d."{c}" = lv_{c}.code' for c in columns)
+
+
+# One-hot indicators of condition, grade and zipcode per distinct sale with all three codes.
+ONE_HOT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM house_sales WHERE {" AND ".join(f'"{c}" IS NOT NULL' for c in CODES)}),
+{", ".join(_levels_sql(c) for c in CODES)}
+SELECT d.id, d."date", {", ".join(f"{_indicators_sql(c)} AS {c}_vector" for c in CODES)}
+FROM d {_level_joins_sql(CODES)}
+"""
+
+# Price model inputs per usable sale: six numbers, then condition, zipcode and grade indicators.
+FEATURE_VECTORS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM house_sales
+           WHERE {" AND ".join(f'"{c}" IS NOT NULL' for c in REQUIRED)} AND sqft_living <> 0),
+{", ".join(_levels_sql(c) for c in FEATURE_CODES)}
+SELECT d.id, d."date", CAST(d.price AS DOUBLE) AS label,
+       [CAST(d.bedrooms AS DOUBLE), CAST(d.bathrooms AS DOUBLE), CAST(d.sqft_living AS DOUBLE),
+        CAST(d.sqft_above AS DOUBLE) / CAST(d.sqft_living AS DOUBLE), CAST(d.floors AS DOUBLE),
+        CAST(d.waterfront AS DOUBLE)]
+       || {" || ".join(_indicators_sql(c) for c in FEATURE_CODES)} AS features
+FROM d {_level_joins_sql(FEATURE_CODES)}
+"""
+
+
 def sales(spark: SparkSession, source: str) -> DataFrame:
     """Every row of the export, copies included."""
     return read_table(spark, source, "house_sales")
