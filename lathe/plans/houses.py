@@ -345,3 +345,9 @@ def house_regularization_path(spark: SparkSession, source: str) -> DataFrame:
         rows.append((reg, enet, "intercept", float(m.intercept)))
         rows += [(reg, enet, n, float(w)) for n, w in zip(names, m.coefficients.toArray().tolist())]
     return spark.createDataFrame(rows, "reg_param double, elastic_net_param double, term string, weight double")
+
+
+def house_price_coefficients(spark: SparkSession, source: str) -> DataFrame:
+    """Intercept and named weights of the tuned house price model (its best candidate, refitted)."""
+    house_price_tuned_regression(spark, source)
+    return read_back(spark, f"{job_path(spark, source, 'house_price_tuned_regression')}/coefficients")

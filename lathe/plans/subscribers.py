@@ -420,3 +420,16 @@ def churn_scoring_batch(spark: SparkSession, source: str) -> DataFrame:
     scored = score_churn(model, rows).withColumn("observation_month", month_of("observation_date"))
     write_partitions(scored, out, ["observation_month"], spread_by=["subscriber_id"])
     return read_back(spark, out).select(*KEY, "probability", "prediction")
+
+
+def churn_holdout_confusion(spark: SparkSession, source: str) -> DataFrame:
+    """Confusion matrix of the tuned churn classifier on its holdout: rows per (label, prediction) that occur."""
+    churn_classifier(spark, source)
+    confusion = read_back(spark, f"{job_path(spark, source, 'churn_classifier')}/holdout_confusion")
+    return confusion.select(F.col("label").cast("int"), F.col("prediction").cast("int"), "count")
+
+
+def usage_forecast_coefficients(spark: SparkSession, source: str) -> DataFrame:
+    """Intercept and named weights of the tuned next-month views forecast (its best candidate, refitted)."""
+    usage_forecast(spark, source)
+    return read_back(spark, f"{job_path(spark, source, 'usage_forecast')}/coefficients")

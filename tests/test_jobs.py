@@ -159,3 +159,23 @@ def test_importances_are_shares_of_named_features(spark, small):
         imp = job(spark, small).toPandas()
         assert imp.feature.tolist() == trials.FEATURES
         assert (imp.importance >= 0).all() and abs(imp.importance.sum() - 1) < 1e-9
+
+
+def test_churn_confusion_adds_up_to_the_holdout(spark, small):
+    confusion = subscribers.churn_holdout_confusion(spark, small).toPandas()
+    report = subscribers.churn_classifier(spark, small).collect()[0]
+    assert confusion["count"].sum() == report.n_holdout
+    assert set(confusion.label) <= {0, 1} and set(confusion.prediction) <= {0, 1}
+    right = confusion[confusion.label == confusion.prediction]["count"].sum()
+    assert abs(right / report.n_holdout - report.holdout_accuracy) < 1e-12
+
+
+def test_tuned_coefficients_are_named(spark, small):
+    from lathe.plans import houses
+
+    for job in (subscribers.usage_forecast_coefficients, houses.house_price_coefficients):
+        terms = job(spark, small).toPandas()
+        assert terms.term.iloc[0] == "intercept" and terms.term.is_unique
+        assert terms.weight.notna().all()
+    names = houses.house_price_coefficients(spark, small).toPandas().term.tolist()
+    assert names[1:7] == houses.NUMERIC and all("=" in n for n in names[7:])
