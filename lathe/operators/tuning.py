@@ -22,6 +22,15 @@ from pyspark.sql import functions as F
 from lathe.functions.split import split_by_key, split_rows
 
 
+def fit_parallelism(spark: SparkSession, cap: int = 8) -> int:
+    """How many model fits to run at once: the cluster's task slots, at least 2 and at most ``cap``.
+
+    Each fit is a sequence of small Spark jobs, so a few concurrent fits keep
+    the executors busy between one fit's jobs; more would only queue.
+    """
+    return max(2, min(cap, spark.sparkContext.defaultParallelism))
+
+
 def grid(**axes: tuple[Param, Sequence]) -> list[dict[Param, object]]:
     """Parameter maps of the cross product of the axes, first axis varying slowest."""
     maps: list[dict[Param, object]] = [{}]

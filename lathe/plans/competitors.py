@@ -16,7 +16,7 @@ from lathe.operators.clustering import centres_table, fit_kmeans, sweep
 from lathe.operators.encoding import as_array, assembler, category_dictionary, fit_category_encoder, one_hot_arrays
 from lathe.operators.linear import linear_regression, weights_table
 from lathe.operators.metrics import regression_metrics
-from lathe.operators.tuning import training_frame
+from lathe.operators.tuning import fit_parallelism, training_frame
 from lathe.session import job_path
 from lathe.sources.readers import read_table
 from lathe.sources.schemas import KEYS
@@ -211,7 +211,7 @@ def competitor_cluster_sizes(spark: SparkSession, source: str) -> DataFrame:
 def competitor_segmentation(spark: SparkSession, source: str) -> DataFrame:
     """Sizes, cost and silhouette of k-means fits for k = 2 to 8 over cached features."""
     feats, _ = _cluster_input(spark, source)
-    result = sweep(spark, feats, range(2, 9), SEED)
+    result = sweep(spark, feats, range(2, 9), SEED, parallelism=fit_parallelism(spark))
     out = job_path(spark, source, "competitor_segmentation")
     write_table(result, out)
     feats.unpersist()

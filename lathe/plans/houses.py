@@ -8,6 +8,8 @@ living area (the above-ground share would be undefined).
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from lathe.operators.encoding import (
 from lathe.operators.linear import linear_regression, weights_table
 from lathe.operators.metrics import regression_metrics
 from lathe.operators.profile import correlation_matrix, correlations_with, describe
-from lathe.operators.tuning import grid, grid_search, scores_table, training_frame
+from lathe.operators.tuning import fit_parallelism, grid, grid_search, scores_table, training_frame
 from lathe.session import job_path
 from lathe.sources.readers import read_table
 from lathe.sources.schemas import HOUSE_SALES, KEYS
@@ -239,7 +241,7 @@ def _tuned(spark: SparkSession, source: str):
     df.unpersist()
     train = feats.where(F.col("split") == "train")
     est, maps = _grid()
-    result = grid_search(spark, est, maps, train, 0.8, INNER_SEED, key_cols=KEY)
+    result = grid_search(spark, est, maps, train, 0.8, INNER_SEED, key_cols=KEY, parallelism=fit_parallelism(spark))
     return feats, result, names, est
 
 
@@ -308,7 +310,7 @@ def house_price_holdout_regression(spark: SparkSession, source: str) -> DataFram
         pipeline, _ = _encode(train_raw)
         train = training_frame(pipeline.transform(train_raw).select(*KEY, "label", "features"))
         est, maps = _grid()
-        result = grid_search(spark, est, maps, train, 0.8, INNER_SEED, key_cols=KEY)
+        result = grid_search(spark, est, maps, train, 0.8, INNER_SEED, key_cols=KEY, parallelism=fit_parallelism(spark))
         fitted = PipelineModel(stages=[*pipeline.stages, result.best_model])
         save_model(fitted, f"{out}/model")
         scored = fitted.transform(holdout_raw).select(*KEY, "label", F.col("prediction").cast("double"))
@@ -333,9 +335,7 @@ def house_regularization_path(spark: SparkSession, source: str) -> DataFrame:
     df.unpersist()
     est, maps = _grid()
     try:
-        from multiprocessing.pool import ThreadPool
-
-        with ThreadPool(4) as pool:
+        with ThreadPool(fit_parallelism(spark)) as pool:
             models = pool.map(lambda pm: est.fit(feats, pm), maps)
     finally:
         feats.unpersist()

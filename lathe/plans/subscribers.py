@@ -10,8 +10,6 @@ view counts and first-subscription flags read as 0.
 
 from __future__ import annotations
 
-from multiprocessing.pool import ThreadPool
-
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -24,7 +22,7 @@ from lathe.operators.encoding import assembler, category_dictionary, fit_categor
 from lathe.operators.linear import linear_regression, logistic_regression, weights_table
 from lathe.operators.metrics import binary_summary, class_rates, confusion_matrix, regression_metrics
 from lathe.operators.profile import correlation_matrix
-from lathe.operators.tuning import grid, grid_search, scores_table, training_frame
+from lathe.operators.tuning import fit_parallelism, grid, grid_search, scores_table, training_frame
 from lathe.session import job_path
 from lathe.sources.readers import read_table
 from lathe.sources.schemas import KEYS
@@ -242,10 +240,6 @@ def _features(df: DataFrame, encoder=None):
     return pipeline, NUMERIC + encoder.indicator_names()
 
 
-def _parallelism(spark: SparkSession) -> int:
-    return max(2, min(8, spark.sparkContext.defaultParallelism))
-
-
 def _prepared(spark: SparkSession, source: str, label: str):
     df = model_rows(spark, source)
     df = df.withColumn(
@@ -266,7 +260,7 @@ def _usage_tuned(spark: SparkSession, source: str):
     est = linear_regression()
     maps = grid(reg=(est.regParam, REG_PARAMS), enet=(est.elasticNetParam, ELASTIC_NET))
     train = feats.where(F.col("split") == "train")
-    result = grid_search(spark, est, maps, train, 0.9, INNER_SEED, key_cols=KEY, parallelism=_parallelism(spark))
+    result = grid_search(spark, est, maps, train, 0.9, INNER_SEED, key_cols=KEY, parallelism=fit_parallelism(spark))
     return feats, pipeline, names, est, result
 
 
@@ -309,7 +303,7 @@ def _churn_tuned(spark: SparkSession, source: str):
     maps = grid(reg=(est.regParam, REG_PARAMS), enet=(est.elasticNetParam, ELASTIC_NET))
     train = feats.where(F.col("split") == "train")
     result = grid_search(
-        spark, est, maps, train, 0.9, INNER_SEED, key_cols=KEY, kind="classification", parallelism=_parallelism(spark)
+        spark, est, maps, train, 0.9, INNER_SEED, key_cols=KEY, kind="classification", parallelism=fit_parallelism(spark)
     )
     model = PipelineModel(stages=[*pipeline.stages, result.best_model])
     save_model(model, _churn_model_path(spark, source))

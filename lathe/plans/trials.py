@@ -7,6 +7,8 @@ counts; the train/holdout split is Spark's seeded row sampler.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -221,9 +223,13 @@ def trial_conversion_trees(spark: SparkSession, source: str) -> DataFrame:
     Writes the group dictionary and the tree's leaf rules.
     """
     out = job_path(spark, source, "trial_conversion_trees")
-    feats, labels, tree = _fit_tree(spark, source)
+    feats, labels = _split_features(spark, source)
     try:
-        forest = _fit_forest(spark, source, feats, labels)
+        train = feats.where(F.col("split") == "train")
+        bins = max(32, len(labels))
+        estimators = [decision_tree(max_bins=bins, seed=SEED), random_forest(max_bins=bins, seed=SEED)]
+        with ThreadPool(2) as pool:
+            tree, forest = pool.map(lambda est: est.fit(train), estimators)
         write_table(
             spark.createDataFrame([(float(i), g) for i, g in enumerate(labels)], "country_index double, country_group string"),
             f"{out}/group_dictionary",
