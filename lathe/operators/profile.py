@@ -3,42 +3,73 @@
 Each statistic table is computed by one aggregation over the input, however
 many columns it covers, and is reshaped to long form afterwards from the
 single result row (an ``inline`` of structs, no second pass over the data).
+Several tables over the same input share one aggregation (``one_pass``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_PIVOT_VALUES = 10_000
 
 
-def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: count of non-NULL values, mean, sample standard deviation, min and max."""
+@dataclass
+class StatTable:
+    """A statistic table as aggregate expressions plus the reshaping of their single result row."""
+
+    aggs: list[Column]
+    rows: Column
+
+    def over(self, df: DataFrame) -> DataFrame:
+        """The table computed by one aggregation over ``df``."""
+        return df.agg(*self.aggs).select(F.inline(self.rows))
+
+
+def one_pass(df: DataFrame, tables: dict[str, StatTable]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Several statistic tables from a single aggregation over ``df``.
+
+    Returns the tables and their shared one-row result, which is cached so
+    each table reads it instead of scanning ``df`` again; the caller
+    unpersists it once the tables are written.
+    """
+    result = df.agg(*[a for t in tables.values() for a in t.aggs]).persist(StorageLevel.MEMORY_AND_DISK)
+    return {name: result.select(F.inline(t.rows)) for name, t in tables.items()}, result
+
+
+def summary_table(columns: Sequence[str], tag: str = "d") -> StatTable:
+    """Count of non-NULL values, mean, sample standard deviation, min and max of each column."""
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
         aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"m{i}"),
-            F.stddev_samp(x).alias(f"s{i}"),
-            F.min(x).alias(f"lo{i}"),
-            F.max(x).alias(f"hi{i}"),
+            F.count(x).alias(f"{tag}n{i}"),
+            F.avg(x).alias(f"{tag}m{i}"),
+            F.stddev_samp(x).alias(f"{tag}s{i}"),
+            F.min(x).alias(f"{tag}lo{i}"),
+            F.max(x).alias(f"{tag}hi{i}"),
         ]
     rows = [
         F.struct(
             F.lit(c).alias("column"),
-            F.col(f"n{i}").alias("count"),
-            F.col(f"m{i}").alias("mean"),
-            F.col(f"s{i}").alias("stddev"),
-            F.col(f"lo{i}").alias("min"),
-            F.col(f"hi{i}").alias("max"),
+            F.col(f"{tag}n{i}").alias("count"),
+            F.col(f"{tag}m{i}").alias("mean"),
+            F.col(f"{tag}s{i}").alias("stddev"),
+            F.col(f"{tag}lo{i}").alias("min"),
+            F.col(f"{tag}hi{i}").alias("max"),
         )
         for i, c in enumerate(columns)
     ]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    return StatTable(aggs, F.array(*rows))
+
+
+def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column: count of non-NULL values, mean, sample standard deviation, min and max."""
+    return summary_table(columns).over(df)
 
 
 def _pearson(a: Column, b: Column) -> Column:
@@ -66,8 +97,8 @@ def _values(columns: Sequence[str], nulls: str, zero_fill: Sequence[str] | None)
     return out
 
 
-def correlations_with(df: DataFrame, columns: Sequence[str], target: str, nulls: str = "zero") -> DataFrame:
-    """One row per column: its Pearson correlation with the target (the target itself included).
+def target_correlation_table(columns: Sequence[str], target: str, nulls: str = "zero", tag: str = "c") -> StatTable:
+    """Pearson correlation of each column with the target (the target itself included).
 
     ``nulls='zero'`` counts NULL as 0 in both columns; ``'pairwise'`` skips a
     row for a pair when either value is NULL.
@@ -76,20 +107,24 @@ def correlations_with(df: DataFrame, columns: Sequence[str], target: str, nulls:
     aggs = []
     for i, c in enumerate(columns):
         x, y, _ = _pair(vals, c, target, nulls == "pairwise")
-        aggs.append(_pearson(x, y).alias(f"r{i}"))
-    rows = [F.struct(F.lit(c).alias("column"), F.col(f"r{i}").alias("corr")) for i, c in enumerate(columns)]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+        aggs.append(_pearson(x, y).alias(f"{tag}r{i}"))
+    rows = [F.struct(F.lit(c).alias("column"), F.col(f"{tag}r{i}").alias("corr")) for i, c in enumerate(columns)]
+    return StatTable(aggs, F.array(*rows))
 
 
-def correlation_matrix(
-    df: DataFrame, columns: Sequence[str], nulls: str = "zero", zero_fill: Sequence[str] | None = None
-) -> DataFrame:
+def correlations_with(df: DataFrame, columns: Sequence[str], target: str, nulls: str = "zero") -> DataFrame:
+    """One row per column: its Pearson correlation with the target (the target itself included)."""
+    return target_correlation_table(columns, target, nulls).over(df)
+
+
+def correlation_matrix_table(
+    columns: Sequence[str], nulls: str = "zero", zero_fill: Sequence[str] | None = None, tag: str = "m"
+) -> StatTable:
     """Pearson correlation of every ordered pair of columns, diagonal included, with rows used.
 
-    Only the upper triangle is aggregated (one pass); the lower triangle is
-    its mirror.  ``nulls='zero'`` counts NULL as 0; ``'pairwise'`` skips a
-    row for a pair when either value is NULL, after filling ``zero_fill``
-    columns with 0.
+    Only the upper triangle is aggregated; the lower triangle is its mirror.
+    ``nulls='zero'`` counts NULL as 0; ``'pairwise'`` skips a row for a pair
+    when either value is NULL, after filling ``zero_fill`` columns with 0.
     """
     vals = _values(columns, nulls, zero_fill)
     aggs, rows = [], []
@@ -98,7 +133,7 @@ def correlation_matrix(
             if j < i:
                 continue
             x, y, n = _pair(vals, a, b, nulls == "pairwise")
-            aggs += [_pearson(x, y).alias(f"r{i}_{j}"), n.alias(f"n{i}_{j}")]
+            aggs += [_pearson(x, y).alias(f"{tag}r{i}_{j}"), n.alias(f"{tag}n{i}_{j}")]
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             lo, hi = min(i, j), max(i, j)
@@ -106,11 +141,18 @@ def correlation_matrix(
                 F.struct(
                     F.lit(a).alias("column_1"),
                     F.lit(b).alias("column_2"),
-                    F.col(f"r{lo}_{hi}").alias("corr"),
-                    F.col(f"n{lo}_{hi}").alias("n"),
+                    F.col(f"{tag}r{lo}_{hi}").alias("corr"),
+                    F.col(f"{tag}n{lo}_{hi}").alias("n"),
                 )
             )
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    return StatTable(aggs, F.array(*rows))
+
+
+def correlation_matrix(
+    df: DataFrame, columns: Sequence[str], nulls: str = "zero", zero_fill: Sequence[str] | None = None
+) -> DataFrame:
+    """Pearson correlation of every ordered pair of columns, diagonal included, with rows used."""
+    return correlation_matrix_table(columns, nulls, zero_fill).over(df)
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:

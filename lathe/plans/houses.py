@@ -25,7 +25,14 @@ from lathe.operators.encoding import (
 )
 from lathe.operators.linear import linear_regression, weights_table
 from lathe.operators.metrics import regression_metrics
-from lathe.operators.profile import correlation_matrix, correlations_with, describe
+from lathe.operators.profile import (
+    correlation_matrix_table,
+    correlations_with,
+    describe,
+    one_pass,
+    summary_table,
+    target_correlation_table,
+)
 from lathe.operators.tuning import fit_parallelism, grid, grid_search, scores_table, training_frame
 from lathe.session import job_path
 from lathe.sources.readers import read_table
@@ -190,13 +197,24 @@ def house_price_correlations(spark: SparkSession, source: str) -> DataFrame:
 def house_feature_screen(spark: SparkSession, source: str) -> DataFrame:
     """Profile, screen against price, and return the correlation matrix of the retained columns.
 
-    Writes the column summary and the price correlations beside the matrix.
+    Writes the column summary and the price correlations beside the matrix;
+    all three come from one aggregation, so the sales are scanned once.
     """
     out = job_path(spark, source, "house_feature_screen")
-    df = sales(spark, source)
-    write_table(describe(df, DESCRIBED), f"{out}/summary")
-    write_table(correlations_with(df, PRICE_CANDIDATES, "price", nulls="zero"), f"{out}/price_correlations")
-    write_table(correlation_matrix(df, RETAINED, nulls="zero").drop("n"), f"{out}/matrix")
+    tables, result = one_pass(
+        sales(spark, source),
+        {
+            "summary": summary_table(DESCRIBED),
+            "price_correlations": target_correlation_table(PRICE_CANDIDATES, "price", nulls="zero"),
+            "matrix": correlation_matrix_table(RETAINED, nulls="zero"),
+        },
+    )
+    try:
+        write_table(tables["summary"], f"{out}/summary")
+        write_table(tables["price_correlations"], f"{out}/price_correlations")
+        write_table(tables["matrix"].drop("n"), f"{out}/matrix")
+    finally:
+        result.unpersist()
     return read_back(spark, f"{out}/matrix")
 
 
