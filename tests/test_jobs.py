@@ -179,3 +179,26 @@ def test_tuned_coefficients_are_named(spark, small):
         assert terms.weight.notna().all()
     names = houses.house_price_coefficients(spark, small).toPandas().term.tolist()
     assert names[1:7] == houses.NUMERIC and all("=" in n for n in names[7:])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unseen_recommendations_match_brute_force_for_every_user(spark, data_root, folder):
+    import numpy as np
+
+    source = os.path.join(data_root, folder)
+    f = courses.course_als_factors(spark, source).toPandas()
+    users = {r.id: np.array(r.factors) for r in f[f.kind == "user"].itertuples()}
+    items = {r.id: np.array(r.factors) for r in f[f.kind == "course"].itertuples()}
+    views = pd.read_parquet(os.path.join(source, "course_views.parquet"))
+    seen = views.groupby("user_id").course_id.agg(set).to_dict()
+    got = courses.course_recs_unseen(spark, source).toPandas()
+    assert set(got.user_id) == {u for u in users if len(set(items) - seen[u]) > 0}
+    heavy = sorted(users, key=lambda u: -len(seen[u]))[:20]
+    assert set(heavy) <= set(got.user_id)
+    for uid, g in got.groupby("user_id"):
+        cand = sorted(((users[uid] @ items[i]), i) for i in items if i not in seen[uid])[::-1]
+        want = np.array([s for s, _ in cand[:5]])
+        g = g.sort_values("rank")
+        assert g["rank"].tolist() == list(range(1, len(want) + 1))
+        assert np.allclose(g.score.to_numpy(), want, rtol=1e-4, atol=1e-3)
+        assert not set(g.course_id) & seen[uid]
