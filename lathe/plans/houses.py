@@ -369,3 +369,25 @@ def house_price_coefficients(spark: SparkSession, source: str) -> DataFrame:
     """Intercept and named weights of the tuned house price model (its best candidate, refitted)."""
     house_price_tuned_regression(spark, source)
     return read_back(spark, f"{job_path(spark, source, 'house_price_tuned_regression')}/coefficients")
+
+
+def house_price_holdout_residuals(spark: SparkSession, source: str) -> DataFrame:
+    """Holdout residuals of the house price model per zipcode: sales, mean residual and RMSE.
+
+    The model is the one fitted on training sales only; residual is price
+    minus prediction, so a positive mean marks a zipcode the model
+    undervalues.  The holdout predictions carry the sale key, which joins
+    back to the sales for the zipcode (one row per key on both sides).
+    """
+    predictions = house_price_holdout_regression(spark, source)
+    zipcodes = distinct_sales(spark, source).select(*KEY, "zipcode")
+    residual = F.col("label") - F.col("prediction")
+    return (
+        predictions.join(zipcodes, KEY)
+        .groupBy("zipcode")
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.avg(residual).alias("mean_residual"),
+            F.sqrt(F.avg(residual * residual)).alias("rmse"),
+        )
+    )

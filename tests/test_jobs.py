@@ -202,3 +202,17 @@ def test_unseen_recommendations_match_brute_force_for_every_user(spark, data_roo
         assert g["rank"].tolist() == list(range(1, len(want) + 1))
         assert np.allclose(g.score.to_numpy(), want, rtol=1e-4, atol=1e-3)
         assert not set(g.course_id) & seen[uid]
+
+
+def test_holdout_residuals_cover_every_holdout_sale(spark, small):
+    from lathe.plans import houses
+
+    res = houses.house_price_holdout_residuals(spark, small).toPandas()
+    preds = houses.house_price_holdout_regression(spark, small).toPandas()
+    assert res.sales.sum() == len(preds) and res.zipcode.is_unique
+    assert (res.rmse >= res.mean_residual.abs() - 1e-9).all()
+    sales = pd.read_parquet(os.path.join(small, "house_sales.parquet")).drop_duplicates(["id", "date"])
+    joined = preds.merge(sales[["id", "date", "zipcode"]], on=["id", "date"])
+    want = (joined.label - joined.prediction).groupby(joined.zipcode).mean()
+    got = res.set_index("zipcode").mean_residual
+    assert ((got.sort_index() - want.sort_index()).abs() < 1e-6 * (1 + want.abs().sort_index())).all()
