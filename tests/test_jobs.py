@@ -216,3 +216,18 @@ def test_holdout_residuals_cover_every_holdout_sale(spark, small):
     want = (joined.label - joined.prediction).groupby(joined.zipcode).mean()
     got = res.set_index("zipcode").mean_residual
     assert ((got.sort_index() - want.sort_index()).abs() < 1e-6 * (1 + want.abs().sort_index())).all()
+
+
+def test_holdout_prices_do_not_reach_the_fit(spark, small, tmp_path):
+    from lathe.functions.split import in_training
+    from lathe.plans import houses
+
+    raw = read_table(spark, small, "house_sales")
+    held = ~in_training(houses.SEED, houses.KEY, 0.8)
+    changed = raw.withColumn("price", F.when(held, F.col("price") * 3 + 1).otherwise(F.col("price")))
+    changed.write.parquet(str(tmp_path / "house_sales.parquet"))
+    before = houses.house_price_holdout_regression(spark, small).toPandas().sort_values(houses.KEY)
+    after = houses.house_price_holdout_regression(spark, str(tmp_path)).toPandas().sort_values(houses.KEY)
+    assert len(before) == len(after) > 0
+    assert (before.label.to_numpy() != after.label.to_numpy()).all()
+    assert abs(before.prediction.to_numpy() - after.prediction.to_numpy()).max() < 1e-6
