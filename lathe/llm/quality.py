@@ -20,9 +20,9 @@ from lathe.llm.common import settled, table
 _SPACE = r"[\x20\x09-\x0D]+"
 _WINDOW = 3
 
-#: Classes of characters; whatever else a text's words hold is one more class.
+#: Classes of characters; whatever else a text's words hold, mostly small letters, is one more class.
 SYMBOLS = r"[#*$%&|<>]"
-CHARACTER_CLASSES = ("[a-z]", "[A-Z]", "[0-9]", r"[.,;:?!'\"()-]", SYMBOLS, r"[^\x00-\x7F]")
+CHARACTER_CLASSES = ("[A-Z]", "[0-9]", r"[.,;:?!'\"()-]", SYMBOLS, r"[^\x00-\x7F]")
 
 #: Frequent short words of English, German, French and Spanish.
 COMMON_WORDS = tuple(dict.fromkeys((
@@ -40,15 +40,16 @@ def _sum(values: Column) -> Column:
 def with_repeated_words(df: DataFrame, words: str, n: str, name: str) -> DataFrame:
     """Add how many words lie in a window of three words that is found twice or more in the array ``words`` of ``n`` words.
 
-    Each window is one number: its hash, rounded to a multiple of ``n``, plus its
-    position.  Sorting puts equal windows side by side, so the work grows with
-    n log n however often a text repeats itself.
+    A text whose windows all differ, as most do, is done after one look at their hashes.  Otherwise each
+    window is one number: its hash, rounded to a multiple of ``n``, plus its position.
+    Sorting puts equal windows side by side, so the work grows with n log n however
+    often a text repeats itself.
     """
+    hashed = F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, _WINDOW)]))
+    df = df.withColumn("_hashes", F.when(F.col(n) >= _WINDOW, F.slice(hashed, 1, (F.col(n) - _WINDOW + 1).cast("int"))))
     rounded = lambda x: x - F.pmod(x, F.col(n))
-    window = lambda i: F.shiftright(F.xxhash64(*[F.get(words, i + k) for k in range(_WINDOW)]), 1)
-    places = F.sequence(F.lit(0), (F.col(n) - _WINDOW).cast("int"))
-    windows = F.when(F.col(n) >= _WINDOW, F.sort_array(F.transform(places, lambda i: rounded(window(i)) + i)))
-    df = df.withColumn("_windows", windows)
+    placed = F.sort_array(F.transform("_hashes", lambda x, i: rounded(F.shiftright(x, 1)) + i))
+    df = df.withColumn("_windows", F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), placed)).drop("_hashes")
     same = lambda x, i: F.coalesce(rounded(F.get("_windows", i)) == rounded(x), F.lit(False))
     repeated = F.filter("_windows", lambda x, i: same(x, i - 1) | same(x, i + 1))
     starts = F.sort_array(F.transform(repeated, lambda x: F.pmod(x, F.col(n))))
