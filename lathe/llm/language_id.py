@@ -113,7 +113,7 @@ def train(
     sample = rows.join(F.broadcast(chosen.select("at").distinct()), "at").select("label", "text", "at")
     sample = sample.where("label is not null and text is not null").orderBy("at", "text").limit(max_rows).select("label", "text")
     data = sample.mapInPandas(_features(bits), "label string, ids array<int>, counts array<float>").toPandas()
-    data = data[[len(x) > 0 for x in data["ids"]]]
+    data = data[data["ids"].map(len).astype(int) > 0]
     languages = tuple(sorted(set(data["label"])))
     if not languages:
         return LanguageModel((), np.zeros((1 << bits, 0), np.float32), np.zeros(0), min_confidence)

@@ -53,9 +53,14 @@ def compact_windows(hashes: np.ndarray, least: int) -> list[int]:
 
 
 def _stretch(alike: np.ndarray, at: int, share: float) -> tuple[int, int]:
-    """The heaviest stretch around ``at`` of which at least ``share`` is alike."""
+    """The longest stretch around ``at`` that begins and ends alike and of which at least ``share`` is alike."""
     total = np.concatenate([[0.0], np.cumsum(alike - share)])
-    return int(total[: at + 1].argmin()), at + 1 + int(total[at + 1 :].argmax())
+    starts, ends = np.flatnonzero(alike[: at + 1]), at + 1 + np.flatnonzero(alike[at:])
+    # The first start that lies no higher than an end is the furthest one for it.
+    first = np.searchsorted(-np.minimum.accumulate(total[starts]), -total[ends])
+    begins = np.where(first < len(starts), starts[np.minimum(first, len(starts) - 1)], ends)
+    best = int((ends - begins).argmax())
+    return int(begins[best]), int(ends[best])
 
 
 def alike_passages(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int]], least: int, similarity: float) -> list[tuple[int, int, int, int]]:
