@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lathe.llm.common import settled, table
+from lathe.llm.url_filter import Cascade, key_hashes, set_bits
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -52,6 +53,14 @@ def compact_windows(hashes: np.ndarray, least: int) -> list[int]:
     return found
 
 
+def _surroundings(hashes: np.ndarray, at: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """16-bit hashes of the ``reach`` shingles up to each place and of those from it on."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(hashes))])
+    before = total[at + 1] - total[np.maximum(at + 1 - reach, 0)]
+    after = total[np.minimum(at + reach, len(hashes))] - total[at]
+    return (_mix(before) >> np.uint64(48)).astype(np.int64), (_mix(after) >> np.uint64(48)).astype(np.int64)
+
+
 def _stretch(alike: np.ndarray, at: int, share: float) -> tuple[int, int]:
     """The longest stretch around ``at`` that begins and ends alike and of which at least ``share`` is alike."""
     total = np.concatenate([[0.0], np.cumsum(alike - share)])
@@ -83,14 +92,24 @@ def alike_passages(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int]]
     return found
 
 
+def _mostly(rows: DataFrame, ids: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
+    """The ``rows`` whose ``id`` is in ``ids``, and a few others: a Bloom filter that spares the shuffle of most other texts."""
+    first, second = key_hashes("id")
+    size = min(max_bytes, max(8, ids.count()))
+    wanted = Cascade((set_bits(ids.select(first.alias("first"), second.alias("second")), 0, size, 4),), 4)
+    holds = F.pandas_udf(lambda a, b: pd.Series(wanted.holds(a.to_numpy(), b.to_numpy())), "boolean")
+    return rows.where(holds(first, second))
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50, width: int = 5,
-                      similarity: float = 0.8, hashes: int = 3) -> DataFrame:
+                      similarity: float = 0.8, hashes: int = 3, reach: int = 6) -> DataFrame:
     """Rows ``(key, first_word, n_words, like_id)``: passages that stand in another document too, nearly or exactly.
 
     Overlapping passages of a document are one.  ``like_id`` is the smallest key of the documents it was
     compared with.  Documents that meet at a shingle are compared with the one of
     smallest key there, so a passage in many documents costs one comparison for each.
-    Null texts, texts under ``min_words`` words and rows with a null key give no rows; rows
+    Texts are only compared if the ``reach`` shingles before or after a meeting place agree as well, which tells
+    passages from common lines.  Null texts, texts under ``min_words`` words and rows with a null key give no rows; rows
     that repeat a key are taken as one document.
     """
     least = min_words - width + 1
@@ -101,37 +120,47 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def windows(batches):
         for batch in batches:
-            ids, signs, places = [], [], []
+            ids, signs, places = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for i, content in enumerate(batch["text"]):
                 found = shingles(content, width)
                 for k in range(hashes if len(found) >= least else 0):
                     ranked = _mix(found ^ seeds[k])
-                    at = compact_windows(ranked, least)
+                    at = np.array(compact_windows(ranked, least))
+                    before, after = _surroundings(found, at, reach)
                     ids += [i] * len(at)
-                    places += at
+                    places.append(at << 32 | before << 16 | after)
                     signs.append(ranked[at])
-            sign = np.concatenate(signs).view(np.int64) if signs else np.zeros(0, np.int64)
-            yield pd.DataFrame({"id": batch["id"].iloc[ids].to_numpy(), "sign": sign, "at": np.array(places, np.int32)})
+            sign, place = np.concatenate(signs).view(np.int64), np.concatenate(places)
+            yield pd.DataFrame({"id": batch["id"].iloc[ids].to_numpy(), "sign": sign, "place": place})
 
-    found = rows.mapInPandas(windows, f"id {id_type}, sign long, at int").repartition("sign")
-    first = found.groupBy("sign").agg(F.min(F.struct("id", "at")).alias("other"), F.max("id").alias("last"))
+    found = rows.mapInPandas(windows, f"id {id_type}, sign long, place long")
+    first = found.groupBy("sign").agg(F.min(F.struct("id", "place")).alias("other"), F.max("id").alias("last"))
     shared = first.where(F.col("other.id") < F.col("last")).select("sign", "other")
     met = found.join(shared, "sign").where(F.col("id") != F.col("other.id"))
+    differ = F.col("place").bitwiseXOR(F.col("other.place"))
+    met = met.where((differ.bitwiseAND(0xFFFF) == 0) | (differ.bitwiseAND(0xFFFF0000) == 0))
     # The meeting places of two documents are no more than the windows of the first.
-    pairs = met.groupBy("id", F.col("other.id").alias("other")).agg(F.collect_set(F.struct(F.col("at").alias("x"), F.col("other.at").alias("y"))).alias("met"))
+    at = lambda place: F.shiftright(F.col(place), 32).cast("int")
+    pairs = met.groupBy("id", F.col("other.id").alias("other")).agg(F.collect_set(F.struct(at("place").alias("x"), at("other.place").alias("y"))).alias("met"))
     pairs = settled(pairs)
 
     @F.pandas_udf("array<struct<a int, b int, c int, d int>>")
     def compare(one: pd.Series, two: pd.Series, met: pd.Series) -> pd.Series:
         out, last, known = [], None, None
         for x, y, places in zip(one, two, met):
+            if x == y:
+                n = len(shingles(x, width))
+                out.append([{"a": 0, "b": n, "c": 0, "d": n}])
+                continue
             if y is not last:
                 last, known = y, shingles(y, width)
             got = alike_passages(shingles(x, width), known, [(p["x"], p["y"]) for p in places], least, similarity)
             out.append([dict(zip("abcd", g)) for g in got])
         return pd.Series(out, dtype=object)
 
-    with_text = pairs.join(rows, "id").join(rows.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")
+    others = _mostly(rows, pairs.select(F.col("other").alias("id")).distinct())
+    others = others.select(F.col("id").alias("other"), F.col("text").alias("other_text"))
+    with_text = pairs.join(_mostly(rows, pairs.select("id").distinct()), "id").join(others, "other")
     alike = settled(with_text.select("id", "other", F.explode(compare("text", "other_text", "met")).alias("p")))
     spans = alike.select("id", F.col("p.a").alias("start"), F.col("p.b").alias("end"), F.col("other").alias("like")).unionByName(
         alike.select(F.col("other").alias("id"), F.col("p.c").alias("start"), F.col("p.d").alias("end"), F.col("id").alias("like"))

@@ -71,11 +71,11 @@ def _position(first, second, depth: int, k: int, bits: int) -> np.ndarray:
     return ((mixed >> np.uint64(20)) % np.uint64(bits)).astype(np.int64)
 
 
-def _hashes(key: str) -> tuple[Column, Column]:
+def key_hashes(key: str) -> tuple[Column, Column]:
     return F.xxhash64(key), F.xxhash64(F.lit(1), key)
 
 
-def _set_bits(keys: DataFrame, depth: int, size: int, hashes: int, chunk: int = 4096) -> np.ndarray:
+def set_bits(keys: DataFrame, depth: int, size: int, hashes: int, chunk: int = 4096) -> np.ndarray:
     """The bit array of one level.  Tasks set the bits of one stretch each; only finished stretches reach the driver."""
 
     def positions(batches):
@@ -98,13 +98,13 @@ def _set_bits(keys: DataFrame, depth: int, size: int, hashes: int, chunk: int =
 
 def build_cascade(universe: DataFrame, key: str, listed: str, bits_per_key: int = 10, hashes: int = 5) -> Cascade:
     """A cascade over keys with a boolean ``listed``, exact for each of them."""
-    first, second = _hashes(key)
+    first, second = key_hashes(key)
     keys = settled(universe.select(first.alias("first"), second.alias("second"), F.col(listed).alias("listed")).distinct())
     inside, opposed = keys.where("listed"), keys.where("not listed")
     levels: list[np.ndarray] = []
     while count := inside.count():
         size = max(8, -(-count * bits_per_key // 8))
-        levels.append(_set_bits(inside, len(levels), size, hashes))
+        levels.append(set_bits(inside, len(levels), size, hashes))
         one_level = Cascade((levels[-1],), hashes, len(levels) - 1)
         passes = F.pandas_udf(lambda a, b, f=one_level: pd.Series(f.holds(a.to_numpy(), b.to_numpy())), "boolean")
         inside, opposed = settled(opposed.where(passes("first", "second"))), inside
@@ -130,7 +130,7 @@ def listed_keys(pages: DataFrame, key: str, listed: DataFrame, name: str, max_by
     def holds(first: pd.Series, second: pd.Series) -> pd.Series:
         return pd.Series(cascade.holds(first.to_numpy(), second.to_numpy()))
 
-    return pages.withColumn(name, holds(*_hashes(key)))
+    return pages.withColumn(name, holds(*key_hashes(key)))
 
 
 def filtered(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url", key: str = "page_id") -> DataFrame:
