@@ -14,6 +14,7 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +54,15 @@ def centres_table(spark: SparkSession, clustering: Clustering, names: Sequence[s
     return spark.createDataFrame(rows, "cluster int, feature string, value double")
 
 
-def cluster_sizes(assigned: DataFrame, cluster: str = "cluster") -> DataFrame:
-    """Rows per non-empty cluster."""
-    return assigned.groupBy(cluster).agg(F.count(F.lit(1)).alias("rows"))
+def cost(model: KMeansModel, df: DataFrame, features: str = "features") -> float:
+    """Sum of squared distances from rows to the final centre of their cluster.
+
+    MLlib's training cost is measured before the centres move for the last time.
+    """
+    centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in model.clusterCenters()])
+    own = F.element_at(centres, F.col("prediction") + 1)
+    squares = F.zip_with(vector_to_array(features), own, lambda x, c: (x - c) * (x - c))
+    return float(model.transform(df).agg(F.sum(F.aggregate(squares, F.lit(0.0), lambda a, x: a + x))).first()[0])
 
 
 def sweep(
@@ -71,9 +78,9 @@ def sweep(
     def one(k: int):
         model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, initMode="k-means||", featuresCol=features).fit(df)
         sizes = sorted((int(s) for s in model.summary.clusterSizes if s > 0), reverse=True)
-        cost = float(model.summary.trainingCost)
+        total = cost(model, df, features)
         silhouette = float(evaluator.evaluate(model.transform(df))) if len(sizes) > 1 else None
-        return (int(k), sizes, cost, silhouette)
+        return (int(k), sizes, total, silhouette)
 
     with ThreadPool(max(1, min(parallelism, len(ks)))) as pool:
         rows = pool.map(one, list(ks))

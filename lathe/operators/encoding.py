@@ -85,7 +85,8 @@ class CategoryEncoder:
 
     ``model`` is a ``PipelineModel`` that adds ``<col>_vec`` per column.  A
     level unseen when fitting, or a NULL, is mapped to the dropped last
-    level, so it gets all-zero indicators instead of failing the job.
+    level, so it gets all-zero indicators instead of failing the job.  A column
+    with one level or none tells rows apart by nothing and has no ``<col>_vec``.
     """
 
     model: PipelineModel
@@ -93,7 +94,7 @@ class CategoryEncoder:
     labels: dict[str, list[str]]
 
     def vector_cols(self) -> list[str]:
-        return [f"{c}_vec" for c in self.columns]
+        return [f"{c}_vec" for c in self.columns if len(self.labels[c]) > 1]
 
     def indicator_names(self, columns: Sequence[str] | None = None) -> list[str]:
         """Names 'column=level' of the indicators, in vector order."""
@@ -110,9 +111,12 @@ def fit_category_encoder(df: DataFrame, columns: Sequence[str]) -> CategoryEncod
         handleInvalid="keep",
     ).fit(df)
     labels = {c: list(lab) for c, lab in zip(columns, indexer.labelsArray)}
+    several = [c for c in columns if len(labels[c]) > 1]
+    if not several:
+        return CategoryEncoder(PipelineModel(stages=[indexer]), columns, labels)
     clamp = SQLTransformer(
         statement="SELECT *, "
-        + ", ".join(f"least(`{c}_rawidx`, {float(len(labels[c]) - 1)}) AS `{c}_idx`" for c in columns)
+        + ", ".join(f"least(`{c}_rawidx`, {float(len(labels[c]) - 1)}) AS `{c}_idx`" for c in several)
         + " FROM __THIS__"
     )
     # Fit the encoders on an empty frame whose index columns carry the level
@@ -120,10 +124,10 @@ def fit_category_encoder(df: DataFrame, columns: Sequence[str]) -> CategoryEncod
     empty = df.limit(0)
     meta_cols = [
         F.lit(0.0).alias(f"{c}_idx", metadata={"ml_attr": {"type": "nominal", "num_vals": len(labels[c])}})
-        for c in columns
+        for c in several
     ]
     encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_vec" for c in columns], dropLast=True
+        inputCols=[f"{c}_idx" for c in several], outputCols=[f"{c}_vec" for c in several], dropLast=True
     ).fit(empty.select(*meta_cols))
     return CategoryEncoder(PipelineModel(stages=[indexer, clamp, encoder]), columns, labels)
 

@@ -15,8 +15,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_PIVOT_VALUES = 10_000
-
 
 @dataclass
 class StatTable:
@@ -155,21 +153,14 @@ def correlation_matrix(
     return correlation_matrix_table(columns, nulls, zero_fill).over(df)
 
 
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of a column."""
-    return df.select(column).distinct()
-
-
 def pivot_sum(df: DataFrame, row: str, column: str, value: str, values: Sequence | None = None) -> DataFrame:
     """Wide matrix: one row per ``row`` value, one column per ``column`` value, summed ``value``.
 
     Missing cells are NULL.  Without ``values`` the distinct column values
-    are looked up first (one small aggregation) and must number at most
-    ``MAX_PIVOT_VALUES``; with a value list no lookup is needed.
+    are looked up first (one small aggregation), as each becomes a column of
+    the plan; with a value list no lookup is needed.
     """
     if values is None:
-        found = df.select(column).distinct().limit(MAX_PIVOT_VALUES + 1).collect()
-        if len(found) > MAX_PIVOT_VALUES:
-            raise ValueError(f"more than {MAX_PIVOT_VALUES} values in {column}; pass an explicit value list")
+        found = df.select(column).distinct().collect()
         values = sorted(r[0] for r in found if r[0] is not None)
     return df.groupBy(row).pivot(column, list(values)).agg(F.sum(value))

@@ -91,7 +91,7 @@ def gender_one_hot(spark: SparkSession, source: str) -> DataFrame:
 def feature_frame(df: DataFrame):
     """Clustering features: gender indicators, age, height, weight, repetitions (unscaled)."""
     encoder = fit_category_encoder(df, ["gender"])
-    cols = ["gender_vec", *NUMERIC, "no_of_reps"]
+    cols = [*encoder.vector_cols(), *NUMERIC, "no_of_reps"]
     feats = assembler(cols).transform(encoder.model.transform(df))
     names = encoder.indicator_names() + NUMERIC + ["no_of_reps"]
     return feats.select("competitor_id", *MODEL_COLUMNS, "features"), names
@@ -108,7 +108,7 @@ def fit_repetitions_model(spark: SparkSession, source: str):
     df = usable_competitors(spark, source).persist(StorageLevel.MEMORY_AND_DISK)
     encoder = fit_category_encoder(df, ["gender"])
     feats = training_frame(
-        assembler(["gender_vec", *NUMERIC])
+        assembler([*encoder.vector_cols(), *NUMERIC])
         .transform(encoder.model.transform(df))
         .withColumn("label", F.col("no_of_reps").cast("double"))
         .select("competitor_id", "label", "features")

@@ -71,6 +71,12 @@ def observation_checks() -> list[tuple[Column, str]]:
     return checks
 
 
+def months_of(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The part of a monthly table whose months occur in ``rows``; months that left the export stay in the table only."""
+    months = [r[0] for r in rows.select("observation_month").distinct().collect()]
+    return table.where(F.col("observation_month").isin(months))
+
+
 def load_observations(spark: SparkSession, raw: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Quarantine invalid observations, keep one row per key and write the table by observation month."""
     checked = raw.withColumn("reason", _reasons(observation_checks()))
@@ -82,7 +88,7 @@ def load_observations(spark: SparkSession, raw: DataFrame, table: str, quarantin
         .withColumn("observation_month", month_of("observation_date"))
     )
     write_partitions(clean, table, ["observation_month"], spread_by=["subscriber_id"])
-    return read_back(spark, table).select(*OBSERVATION_COLUMNS)
+    return months_of(clean, read_back(spark, table, clean.schema)).select(*OBSERVATION_COLUMNS)
 
 
 def load_chapter_views(spark: SparkSession, source: str) -> DataFrame:
@@ -94,7 +100,7 @@ def load_chapter_views(spark: SparkSession, source: str) -> DataFrame:
 
 def sale_day(date: Column) -> Column:
     """The calendar day of a 'YYYYMMDDT000000' sale date; NULL when the text is malformed or no real day."""
-    return F.when(date.rlike(r"^[0-9]{8}T000000$"), F.try_to_date(F.substring(date, 1, 8), "yyyyMMdd"))
+    return F.when(date.rlike(r"^[0-9]{8}T000000\z"), F.try_to_date(F.substring(date, 1, 8), "yyyyMMdd"))
 
 
 def load_house_sales(spark: SparkSession, source: str) -> DataFrame:

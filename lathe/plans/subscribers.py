@@ -23,7 +23,7 @@ from lathe.operators.linear import linear_regression, logistic_regression, weigh
 from lathe.operators.metrics import binary_summary, class_rates, confusion_matrix, regression_metrics
 from lathe.operators.profile import correlation_matrix
 from lathe.operators.tuning import fit_parallelism, grid, grid_search, scores_table, training_frame
-from lathe.session import job_path
+from lathe.session import content_tag, job_path
 from lathe.sources.readers import read_table
 from lathe.sources.schemas import KEYS
 from lathe.sources.sinks import read_back, save_model, write_partitions, write_table
@@ -375,7 +375,8 @@ def churn_logistic_fit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _churn_model_path(spark: SparkSession, source: str) -> str:
-    return job_path(spark, source, "churn_model", spark.sparkContext.applicationId)
+    tag = content_tag(read_table(spark, source, "chapter_views"))
+    return job_path(spark, source, "churn_model", spark.sparkContext.applicationId, tag)
 
 
 def churn_model(spark: SparkSession, source: str) -> PipelineModel:
@@ -413,7 +414,7 @@ def churn_scoring_batch(spark: SparkSession, source: str) -> DataFrame:
     out = job_path(spark, source, "churn_scoring_batch")
     scored = score_churn(model, rows).withColumn("observation_month", month_of("observation_date"))
     write_partitions(scored, out, ["observation_month"], spread_by=["subscriber_id"])
-    return read_back(spark, out).select(*KEY, "probability", "prediction")
+    return read_back(spark, out).join(rows.select(*KEY), KEY, "left_semi").select(*KEY, "probability", "prediction")
 
 
 def churn_holdout_confusion(spark: SparkSession, source: str) -> DataFrame:
@@ -427,3 +428,39 @@ def usage_forecast_coefficients(spark: SparkSession, source: str) -> DataFrame:
     """Intercept and named weights of the tuned next-month views forecast (its best candidate, refitted)."""
     usage_forecast(spark, source)
     return read_back(spark, f"{job_path(spark, source, 'usage_forecast')}/coefficients")
+
+
+def churn_classifier_coefficients(spark: SparkSession, source: str) -> DataFrame:
+    """Intercept and named weights of the tuned churn classifier, on the log-odds of watching nothing next month."""
+    feats, _, names, _, result = _churn_tuned(spark, source)
+    feats.unpersist()
+    return weights_table(spark, result.best_model, names)
+
+
+# Per cohort of first observed months: subscribers observed and active in each later month.
+RETENTION_SQL = """
+WITH rows AS (SELECT subscriber_id, date_trunc('month', observation_date) AS month, is_cancelled FROM chapter_views),
+first AS (SELECT subscriber_id, min(month) AS cohort FROM rows GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS n FROM first GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort_month,
+       CAST((year(month) - year(cohort)) * 12 + month(month) - month(cohort) AS INT) AS months_since,
+       n AS cohort_size, count(DISTINCT subscriber_id) AS observed,
+       count(DISTINCT CASE WHEN NOT is_cancelled THEN subscriber_id END) AS active,
+       count(DISTINCT CASE WHEN NOT is_cancelled THEN subscriber_id END) / n AS retention
+FROM rows JOIN first USING (subscriber_id) JOIN sizes USING (cohort) GROUP BY cohort, month, n
+"""
+
+
+def subscriber_retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
+    """How many subscribers of each cohort (month first observed) are observed and active in each later month."""
+    rows = observations(spark, source).select("subscriber_id", F.trunc("observation_date", "month").alias("month"), "is_cancelled")
+    months = rows.groupBy("subscriber_id", "month").agg(F.coalesce(F.bool_or(~F.col("is_cancelled")), F.lit(False)).alias("active"))
+    first = months.groupBy("subscriber_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = months.join(first, "subscriber_id").groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("observed"), F.count_if("active").alias("active")
+    )
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", since, "cohort_size", "observed", "active", (F.col("active") / F.col("cohort_size")).alias("retention")
+    )

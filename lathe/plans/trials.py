@@ -12,7 +12,7 @@ from multiprocessing.pool import ThreadPool
 from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lathe.functions.columns import EUROPEAN_COUNTRIES, KEPT_COUNTRIES, group_values, label_at_least
@@ -21,7 +21,7 @@ from lathe.operators.encoding import as_array, assembler, category_dictionary
 from lathe.operators.metrics import accuracy
 from lathe.operators.tuning import training_frame
 from lathe.operators.sketches import approx_quantiles, lower_median
-from lathe.operators.trees import decision_tree, leaf_rules, random_forest, rule_table
+from lathe.operators.trees import decision_tree, forest_rules, leaf_index, leaf_rules, random_forest, rule_table
 from lathe.session import job_path
 from lathe.sources.readers import read_table
 from lathe.sources.sinks import read_back, save_model, write_table
@@ -271,3 +271,44 @@ def trial_tree_importances(spark: SparkSession, source: str) -> DataFrame:
     feats, _, tree = _fit_tree(spark, source)
     feats.unpersist()
     return _importances(spark, tree, "decision_tree")
+
+
+# Conversion per billing period and country group, with each pair's share of all trials.
+CONVERSION_BY_PERIOD_SQL = f"""
+SELECT rebill_period, {COUNTRY_GROUP_SQL} AS country_group, count(*) AS trials,
+       CAST(sum(CASE WHEN payments_made >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS converted,
+       avg(CASE WHEN payments_made >= 1 THEN 1.0 ELSE 0.0 END) AS conversion_rate,
+       count(*) / (SELECT count(*) FROM free_trials) AS trial_share
+FROM free_trials GROUP BY 1, 2
+"""
+
+
+def trial_conversion_by_period(spark: SparkSession, source: str) -> DataFrame:
+    """Trials, conversions, conversion rate and share of all trials per billing period and country group."""
+    counts = trials(spark, source).groupBy("rebill_period", "country_group").agg(
+        F.count(F.lit(1)).alias("trials"), F.sum("label").cast("bigint").alias("converted")
+    )
+    total = F.sum("trials").over(Window.partitionBy())
+    return counts.select(
+        "rebill_period", "country_group", "trials", "converted",
+        (F.col("converted") / F.col("trials")).alias("conversion_rate"), (F.col("trials") / total).alias("trial_share"),
+    )
+
+
+def trial_forest_rules(spark: SparkSession, source: str) -> DataFrame:
+    """The 20-tree conversion forest as leaf rules, one row per tree and leaf, with the training rows that satisfy each."""
+    out = job_path(spark, source, "trial_forest_rules")
+    feats, labels = _split_features(spark, source)
+    try:
+        forest = _fit_forest(spark, source, feats, labels)
+        rules = forest_rules(spark, forest, f"{out}/forest", FEATURES, {0: labels})
+        cols = [F.col("country_index"), F.col("rebill_period"), F.col("chapter_access_count"), F.col("seconds_watched")]
+        reached = F.array(*[F.struct(F.lit(t).alias("tree"), leaf_index(r, cols).alias("leaf")) for t, r in rules.items()])
+        rows = feats.where(F.col("split") == "train").select(F.col("label").cast("int").alias("y"), F.explode(reached).alias("at"))
+        counts = rows.groupBy("at.tree", "at.leaf").agg(F.count(F.lit(1)).alias("rows"), F.sum("y").alias("positives"))
+        text = [(t, i, leaf[0], float(leaf[2])) for t, r in rules.items() for i, leaf in enumerate(r)]
+        table = spark.createDataFrame(text, "tree int, leaf int, rule string, probability double").join(counts, ["tree", "leaf"], "left")
+        write_table(table.fillna(0, ["rows", "positives"]).select("tree", "leaf", "rule", "rows", "positives", "probability"), f"{out}/rules")
+    finally:
+        feats.unpersist()
+    return read_back(spark, f"{out}/rules")

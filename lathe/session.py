@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lathe import __version__
 
@@ -41,6 +42,13 @@ def input_tag(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
 
 
+def content_tag(table: DataFrame) -> str:
+    """A tag of the files a table is read from (path, size, modification time): it changes with its content."""
+    parts = [f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
+    files = table.select(F.xxhash64(*parts).cast("decimal(38,0)").alias("file")).distinct()
+    return hashlib.sha1(str(files.agg(F.sum("file")).first()[0]).encode()).hexdigest()[:12]
+
+
 def job_path(spark: SparkSession, source: str, job: str, *parts: str) -> str:
     """Folder for one job's output over one input folder; stable, so reruns overwrite it."""
     return "/".join([work_root(spark), f"lathe-{__version__}", input_tag(source), job, *parts])

@@ -29,6 +29,7 @@ def read_csv(
     schema: StructType | None = None,
     header: bool = True,
     null_value: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files (a file, a folder or a glob such as ``dir/part-r-*.csv``) as one table.
 
@@ -36,9 +37,10 @@ def read_csv(
     column types from the data, which costs an extra pass.  ``null_value``
     is the text that marks NULL; by default an empty field is NULL, and so
     is a quoted empty string, so exports that keep empty strings should mark
-    NULL with their own text (such as ``\\N``).
+    NULL with their own text (such as ``\\N``).  ``multi_line`` keeps fields with a
+    newline whole; a file is then read by one task.
     """
-    reader = spark.read.option("header", header)
+    reader = spark.read.option("header", header).option("multiLine", multi_line)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     if schema is not None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
@@ -39,9 +40,10 @@ def write_partitions(
     )
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    """A table this library wrote."""
-    return spark.read.parquet(path)
+def read_back(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A table this library wrote.  One that may be empty needs its ``schema``, as no file tells it."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def save_model(model, path: str) -> None:
