@@ -83,6 +83,8 @@ def alike_passages(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int]]
         if x < done:
             continue
         start, end = _stretch(in_b, x, share)
+        if end - start < least:
+            continue
         low, high = _stretch(np.isin(b, a[start:end]), y, share)
         one, two = np.unique(a[start:end]), np.unique(b[low:high])
         both = len(np.intersect1d(one, two, assume_unique=True))
