@@ -10,10 +10,13 @@ view counts and first-subscription flags read as 0.
 
 from __future__ import annotations
 
+from datetime import date
+from multiprocessing.pool import ThreadPool
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lathe.functions.columns import fill_zero, keep_false, label_not_positive, month_of
@@ -22,6 +25,7 @@ from lathe.operators.encoding import assembler, category_dictionary, fit_categor
 from lathe.operators.linear import linear_regression, logistic_regression, weights_table
 from lathe.operators.metrics import binary_summary, class_rates, confusion_matrix, regression_metrics
 from lathe.operators.profile import correlation_matrix
+from lathe.operators.ranking import equal_groups, in_ranges
 from lathe.operators.tuning import fit_parallelism, grid, grid_search, scores_table, training_frame
 from lathe.session import content_tag, job_path
 from lathe.sources.readers import read_table
@@ -437,6 +441,71 @@ def churn_classifier_coefficients(spark: SparkSession, source: str) -> DataFrame
     return weights_table(spark, result.best_model, names)
 
 
+def churn_gain_deciles(spark: SparkSession, source: str) -> DataFrame:
+    """Holdout observations in ten equal groups by churn risk, and the share of churners reached from the top.
+
+    Tells how many churners a campaign meets that starts with the riskiest subscribers.
+    """
+    out = job_path(spark, source, "churn_gain_deciles")
+    order = [F.col("probability").desc(), *KEY]
+    feats, _, _, _, result = _churn_tuned(spark, source)
+    try:
+        scored = result.best_model.transform(feats.where(F.col("split") == "holdout"))
+        ranged = in_ranges(scored.select(*KEY, "label", vector_to_array("probability")[1].alias("probability")), order)
+        write_table(ranged, out)
+    finally:
+        feats.unpersist()
+    groups = equal_groups(read_back(spark, out, ranged.schema), order, 10, "decile").groupBy("decile").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("churners"), F.min("probability").alias("min_probability")
+    )
+    reached, everyone = F.sum("churners").over(Window.orderBy("decile")), F.sum("churners").over(Window.partitionBy())
+    return groups.select(
+        "decile", "rows", "churners", (F.col("churners") / F.col("rows")).alias("churn_rate"), "min_probability",
+        F.try_divide(reached, everyone).alias("captured"),
+    )
+
+
+def churn_monthly_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """Replay the churn model: for each month, fit on all earlier months and score the month.
+
+    Category levels are learned from the earlier months too.  A month without churners or without others before it has no row.
+    """
+    rows = model_rows(spark, source).select(
+        *NUMERIC, *CATEGORIES, label_not_positive("next_month_views").cast("double").alias("label"),
+        F.trunc("observation_date", "month").alias("month"),
+    )
+    rows = training_frame(rows)
+    months = rows.groupBy("month").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("churners"))
+    replayed, n, churners = [], 0, 0
+    for month in months.orderBy("month").collect():
+        if 0 < churners < n:
+            replayed.append((month["month"], n))
+        n, churners = n + month["rows"], churners + month["churners"]
+
+    def replay(task: tuple[date, int]) -> tuple:
+        month, n_train = task
+        past = rows.where(F.col("month") < F.lit(month))
+        pipeline, _ = _features(past)
+        model = logistic_regression(reg_param=0.001, elastic_net=0.0).fit(pipeline.transform(past).select("label", "features"))
+        scored = model.transform(pipeline.transform(rows.where(F.col("month") == F.lit(month))))
+        scored = scored.select((F.col("label") == 1).alias("churned"), vector_to_array("probability")[1].alias("p"))
+        report = scored.selectExpr(
+            "count(*)", "count_if(churned)", "avg(p)", "avg(double(churned = (p > 0.5)))",
+            "try_divide(count_if(churned AND p > 0.5), count_if(churned))", "try_divide(count_if(churned AND p > 0.5), count_if(p > 0.5))",
+        )
+        return (month, n_train, *report.first())
+
+    try:
+        with ThreadPool(fit_parallelism(spark)) as pool:
+            reports = pool.map(replay, replayed, chunksize=1)
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(
+        reports, "month date, n_train bigint, n_scored bigint, churners bigint, mean_probability double, accuracy double, "
+        "recall double, precision double"
+    )
+
+
 # Per cohort of first observed months: subscribers observed and active in each later month.
 RETENTION_SQL = """
 WITH rows AS (SELECT subscriber_id, date_trunc('month', observation_date) AS month, is_cancelled FROM chapter_views),
