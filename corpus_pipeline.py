@@ -27,10 +27,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; a group without any id stays whole."""
-    found = near_duplicates(docs, shingle=3, max_distance=2)
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate group: the one with the smallest id, if any of them has one.
+
+    Rows that repeat an id are told apart by their text; of rows that agree in both, one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    named = docs.withColumn("_row", row)
+    groups = near_duplicates(named, key="_row", shingle=3, max_distance=2)
+    first = groups.where("_row = component_id").groupBy("_row").agg(F.count(F.lit(1)).alias("_rows"))
+    kept = named.join(first, "_row")
+    # Few rows are repeated whole, so only these are grouped with their texts.
+    return kept.where("_rows = 1").unionAll(kept.where("_rows > 1").dropDuplicates(["_row"])).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
