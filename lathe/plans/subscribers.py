@@ -14,6 +14,7 @@ from datetime import date
 from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -392,7 +393,7 @@ def churn_model(spark: SparkSession, source: str) -> PipelineModel:
     path = _churn_model_path(spark, source)
     try:
         return PipelineModel.load(path)
-    except Exception:
+    except AnalysisException:  # nothing is saved there yet
         feats, model, _, _, _ = _churn_tuned(spark, source)
         feats.unpersist()
         return PipelineModel.load(path)
