@@ -72,25 +72,44 @@ def _stretch(alike: np.ndarray, at: int, share: float) -> tuple[int, int]:
     return int(begins[best]), int(ends[best])
 
 
+def _common_run(a: np.ndarray, b: np.ndarray, x: int, y: int) -> tuple[int, int]:
+    """How many shingles before the places ``x`` and ``y`` agree without a gap, and how many from them on."""
+    back, on = min(x, y), min(len(a) - x, len(b) - y)
+    before = np.flatnonzero(a[x - back : x] != b[y - back : y])
+    after = np.flatnonzero(a[x : x + on] != b[y : y + on])
+    return back - 1 - int(before[-1]) if len(before) else back, int(after[0]) if len(after) else on
+
+
 def alike_passages(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int]], least: int, similarity: float) -> list[tuple[int, int, int, int]]:
     """Stretches (start, end, start, end) of both texts around the meeting places with a Jaccard similarity of ``similarity``.
 
-    If the share ``2 s / (1 + s)`` of each stretch occurs in the other, their similarity is s or more.
+    If the share ``2 s / (1 + s)`` of each stretch occurs in the other, their similarity is s or more.  Passages that
+    are neighbours in one text only make its stretch too long, so both are narrowed to what the other one holds.
     """
     share = 2 * similarity / (1 + similarity) - 1e-9
-    in_b, found, done = np.isin(a, b), [], 0
+    in_b, found = np.isin(a, b), []
     for x, y in sorted(meetings):
-        if x < done:
+        if any(s <= x < e and low <= y < high for s, e, low, high in found):
             continue
         start, end = _stretch(in_b, x, share)
-        if end - start < least:
+        low, high, before = 0, len(b), None
+        while before != (start, end, low, high) and min(end - start, high - low) >= least:
+            before = start, end, low, high
+            first, last = _stretch(np.isin(b[low:high], a[start:end]), y - low, share)
+            low, high = low + first, low + last
+            first, last = _stretch(np.isin(a[start:end], b[low:high]), x - start, share)
+            start, end = start + first, start + last
+        if min(end - start, high - low) < least:
             continue
-        low, high = _stretch(np.isin(b, a[start:end]), y, share)
         one, two = np.unique(a[start:end]), np.unique(b[low:high])
         both = len(np.intersect1d(one, two, assume_unique=True))
-        if min(end - start, high - low) >= least and both >= similarity * (len(one) + len(two) - both):
-            found.append((start, end, low, high))
-            done = end
+        if both < similarity * (len(one) + len(two) - both):
+            # Repeated shingles can hide the difference of two stretches; what agrees word for word is alike in any case.
+            back, on = _common_run(a, b, x, y)
+            if back + on < least:
+                continue
+            start, end, low, high = x - back, x + on, y - back, y + on
+        found.append((start, end, low, high))
     return found
 
 
