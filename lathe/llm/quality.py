@@ -88,8 +88,8 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def language_references(rows: DataFrame, least: int = 20) -> list[Row]:
-    """Both histograms of each language with ``least`` sound texts or more: one row per language.
+def language_references(rows: DataFrame) -> list[Row]:
+    """Both histograms of each language with sound texts, however few: one row per language.
 
     The share of a character class is its median over the texts, so that junk,
     which piles up in a few classes, does not shape the reference.  Common words are
@@ -99,8 +99,7 @@ def language_references(rows: DataFrame, least: int = 20) -> list[Row]:
     chars = F.array(*[F.percentile_approx(F.col("chars")[i] / total, 0.5) for i in range(len(CHARACTER_CLASSES) + 1)])
     common = F.array(*[F.sum(F.col("common")[i].cast("double")) for i in range(len(COMMON_WORDS) + 1)])
     sound = rows.where(~base_failed() & F.col("lang").isNotNull())
-    found = sound.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), chars.alias("chars"), common.alias("common"))
-    return found.where(F.col("n") >= least).orderBy("lang").collect()
+    return sound.groupBy("lang").agg(chars.alias("chars"), common.alias("common")).orderBy("lang").collect()
 
 
 def divergence(histogram: str, reference: Sequence[float]) -> Column:
@@ -116,7 +115,7 @@ def judged(rows: DataFrame, references: list[Row], max_chars: float = 0.3, max_s
 
     A text is dropped if its characters alone are further than ``max_chars``, or both distances together
     exceed ``max_sum``.  Texts under ``min_words`` words are too short for a histogram and get no distance.
-    Without a reference the base rules decide alone.
+    The base rules decide alone on texts whose language has no reference or is not known.
     """
     df = rows.withColumn("base_failed", base_failed())
     df = df.withColumns({"_chars": _sum(F.col("chars")), "_common": _sum(F.col("common"))})
@@ -128,7 +127,8 @@ def judged(rows: DataFrame, references: list[Row], max_chars: float = 0.3, max_s
     else:
         nearest = F.lit(None).cast("struct<sum double, nearest string, common double, chars double>")
     df = df.withColumn("_nearest", nearest)
-    far = F.coalesce((F.col("_nearest.chars") > max_chars) | (F.col("_nearest.sum") > max_sum), F.lit(False))
+    known = F.col("lang").isin([r["lang"] for r in references])
+    far = F.coalesce(known & ((F.col("_nearest.chars") > max_chars) | (F.col("_nearest.sum") > max_sum)), F.lit(False))
     return df.select(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & ~far).alias("kept"),
         F.col("_nearest.nearest").alias("nearest_lang"), F.col("_nearest.chars").alias("char_distance"), F.col("_nearest.common").alias("word_distance"),
