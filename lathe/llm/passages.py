@@ -7,10 +7,16 @@ of which only those long enough for a passage are kept, so a text has few of the
 Two passages that are alike share their smallest shingle under most hash
 functions.  Windows are joined on it, and the meeting places of all hash
 functions are checked by comparing the shingles around them.
+
+Texts that meet are compared with one of them, their centre, and then dealt out
+by how they go on where they part from it.  Two texts that have more in common with
+each other than with the centre go on alike, so they meet again without it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -80,39 +86,72 @@ def _common_run(a: np.ndarray, b: np.ndarray, x: int, y: int) -> tuple[int, int]
     return back - 1 - int(before[-1]) if len(before) else back, int(after[0]) if len(after) else on
 
 
-def alike_passages(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int]], least: int, similarity: float) -> list[tuple[int, int, int, int]]:
-    """Stretches (start, end, start, end) of both texts around the meeting places with a Jaccard similarity of ``similarity``.
+def alike_passages(a: np.ndarray, b: np.ndarray, places: Iterable[int], least: int, similarity: float) -> list[tuple[int, int, int, int]]:
+    """Stretches (start, end, start, end) of both texts around the ``places`` of ``a``, wherever ``b`` has their shingles, with a Jaccard similarity of ``similarity``.
 
     If the share ``2 s / (1 + s)`` of each stretch occurs in the other, their similarity is s or more.  Passages that
     are neighbours in one text only make its stretch too long, so both are narrowed to what the other one holds.
     """
     share = 2 * similarity / (1 + similarity) - 1e-9
-    in_b, found = np.isin(a, b), []
-    for x, y in sorted(meetings):
-        if any(s <= x < e and low <= y < high for s, e, low, high in found):
-            continue
-        start, end = _stretch(in_b, x, share)
-        low, high, before = 0, len(b), None
-        while before != (start, end, low, high) and min(end - start, high - low) >= least:
-            before = start, end, low, high
-            first, last = _stretch(np.isin(b[low:high], a[start:end]), y - low, share)
-            low, high = low + first, low + last
-            first, last = _stretch(np.isin(a[start:end], b[low:high]), x - start, share)
-            start, end = start + first, start + last
-        if min(end - start, high - low) < least:
-            continue
-        one, two = np.unique(a[start:end]), np.unique(b[low:high])
-        both = len(np.intersect1d(one, two, assume_unique=True))
-        if both < similarity * (len(one) + len(two) - both):
-            # Repeated shingles can hide the difference of two stretches; what agrees word for word is alike in any case.
-            back, on = _common_run(a, b, x, y)
-            if back + on < least:
-                continue
-            start, end, low, high = x - back, x + on, y - back, y + on
-        found.append((start, end, low, high))
+    in_b, in_a, found = np.isin(a, b), np.zeros(len(a), bool), []
+    open_b = np.ones(len(b), bool)
+    for x in sorted(places):
+        there = np.flatnonzero((b == a[x]) & (open_b | ~in_a[x]))
+        widest = _stretch(in_b, x, share) if len(there) else (0, 0)
+        while len(there) and widest[1] - widest[0] >= least:
+            y, there = int(there[0]), there[1:]
+            span = _narrowed(a, b, x, y, widest, least, similarity)
+            if span:
+                found.append(span)
+                in_a[span[0] : span[1]], open_b[span[2] : span[3]] = True, False
+                there = there[open_b[there]]
     return found
 
 
+def _narrowed(a: np.ndarray, b: np.ndarray, x: int, y: int, widest: tuple[int, int], least: int, similarity: float) -> tuple[int, int, int, int] | None:
+    """The alike stretches around ``x``, within ``widest``, and ``y``, if there are any."""
+    share = 2 * similarity / (1 + similarity) - 1e-9
+    (start, end), low, high, before = widest, 0, len(b), None
+    while before != (start, end, low, high) and min(end - start, high - low) >= least:
+        before = start, end, low, high
+        first, last = _stretch(np.isin(b[low:high], a[start:end]), y - low, share)
+        low, high = low + first, low + last
+        first, last = _stretch(np.isin(a[start:end], b[low:high]), x - start, share)
+        start, end = start + first, start + last
+    if min(end - start, high - low) < least:
+        return None
+    one, two = np.unique(a[start:end]), np.unique(b[low:high])
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    if both >= similarity * (len(one) + len(two) - both):
+        return start, end, low, high
+    # Repeated shingles can hide the difference of two stretches; what agrees word for word is alike in any case.
+    back, on = _common_run(a, b, x, y)
+    return (x - back, x + on, y - back, y + on) if back + on >= least else None
+
+
+def _partings(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int, int]], most: int) -> list[tuple[int, int, int]]:
+    """Where ``a`` parts from ``b``: rows (hash, start, length) of stretches of ``a``.
+
+    A meeting (x, n, y) stands for ``n`` shingles from ``x`` on that both texts have.  Its two stretches go on to the
+    first shingle before it, and to the first one after it, that ``b`` does not have there.  Those of more than ``most``
+    shingles are left out: every window of ``most`` shingles has a meeting place of its own, from which it is reached.
+    """
+    total, out, runs = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(a))]), set(), {}
+    for x, n, y in sorted(meetings):
+        first, last = runs.get(x - y, (0, 0))
+        if not first <= x < last:
+            back, on = _common_run(a, b, x, y)
+            first, last = runs[x - y] = x - back, x + on
+        if first > 0 and x + n - first < most:
+            out.add((first - 1, x + n))
+        if last < len(a) and last - x < most:
+            out.add((x, max(x + n, last + 1)))
+    places = np.array(sorted(out), np.int64).reshape(-1, 2)
+    start, end = places[:, 0], places[:, 1]
+    signs = _mix(total[end] - total[start] + (end - start).astype(np.uint64)).view(np.int64)
+    return list(zip(signs.tolist(), start.tolist(), (end - start).tolist()))
+
+
 def _mostly(rows: DataFrame, ids: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
     """The ``rows`` whose ``id`` is in ``ids``, and a few others: a Bloom filter that spares the shuffle of most other texts."""
     first, second = key_hashes("id")
@@ -127,9 +166,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """Rows ``(key, first_word, n_words, like_id)``: passages that stand in another document too, nearly or exactly.
 
     Overlapping passages of a document are one.  ``like_id`` is the smallest key of the documents it was
-    compared with.  Documents that meet at a shingle are compared with the one of
-    smallest key there, so a passage in many documents costs one comparison for each.
-    Texts are only compared if the ``reach`` shingles before or after a meeting place agree as well, which tells
+    compared with.  Documents that meet at a shingle are compared with the one of smallest key there, so a passage in
+    many documents costs few comparisons for each; those that part from it in the same way meet again, until all have parted.
+    Texts only meet if the ``reach`` shingles before or after a place agree as well, which tells
     passages from common lines.  Null texts, texts under ``min_words`` words and rows with a null key give no rows; rows
     that repeat a key are taken as one document.
     """
@@ -154,35 +193,43 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             sign, place = np.concatenate(signs).view(np.int64), np.concatenate(places)
             yield pd.DataFrame({"id": batch["id"].iloc[ids].to_numpy(), "sign": sign, "place": place})
 
+    def compare(batches):
+        last, known = None, None
+        for batch in batches:
+            out = []
+            for i, other, x, y, met in zip(batch["id"], batch["other"], batch["text"], batch["other_text"], batch["met"]):
+                if x == y:
+                    n = len(shingles(x, width))
+                    out.append((i, other, 0, n, 0, n, None))
+                    continue
+                if y is not last:
+                    last, known = y, shingles(y, width)
+                own = shingles(x, width)
+                # Rows that repeat a key can have other texts than the one that met.
+                places = [(p["x"], p["n"], p["y"]) for p in met if p["x"] + p["n"] <= len(own) and p["y"] < len(known) and own[p["x"]] == known[p["y"]]]
+                out += [(i, other, *span, None) for span in alike_passages(own, known, {p[0] for p in places}, least, similarity)]
+                out += [(i, None, start, n, None, None, sign) for sign, start, n in _partings(own, known, places, least)]
+            yield pd.DataFrame(out, columns=["id", "other", "a", "b", "c", "d", "sign"], dtype=object)
+
     found = rows.mapInPandas(windows, f"id {id_type}, sign long, place long")
-    first = found.groupBy("sign").agg(F.min(F.struct("id", "place")).alias("other"), F.max("id").alias("last"))
-    shared = first.where(F.col("other.id") < F.col("last")).select("sign", "other")
-    met = found.join(shared, "sign").where(F.col("id") != F.col("other.id"))
-    differ = F.col("place").bitwiseXOR(F.col("other.place"))
-    met = met.where((differ.bitwiseAND(0xFFFF) == 0) | (differ.bitwiseAND(0xFFFF0000) == 0))
-    # The meeting places of two documents are no more than the windows of the first.
-    at = lambda place: F.shiftright(F.col(place), 32).cast("int")
-    pairs = met.groupBy("id", F.col("other.id").alias("other")).agg(F.collect_set(F.struct(at("place").alias("x"), at("other.place").alias("y"))).alias("met"))
-    pairs = settled(pairs)
-
-    @F.pandas_udf("array<struct<a int, b int, c int, d int>>")
-    def compare(one: pd.Series, two: pd.Series, met: pd.Series) -> pd.Series:
-        out, last, known = [], None, None
-        for x, y, places in zip(one, two, met):
-            if x == y:
-                n = len(shingles(x, width))
-                out.append([{"a": 0, "b": n, "c": 0, "d": n}])
-                continue
-            if y is not last:
-                last, known = y, shingles(y, width)
-            got = alike_passages(shingles(x, width), known, [(p["x"], p["y"]) for p in places], least, similarity)
-            out.append([dict(zip("abcd", g)) for g in got])
-        return pd.Series(out, dtype=object)
-
-    others = _mostly(rows, pairs.select(F.col("other").alias("id")).distinct())
-    others = others.select(F.col("id").alias("other"), F.col("text").alias("other_text"))
-    with_text = pairs.join(_mostly(rows, pairs.select("id").distinct()), "id").join(others, "other")
-    alike = settled(with_text.select("id", "other", F.explode(compare("text", "other_text", "met")).alias("p")))
+    shared = found.groupBy("sign").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("sign")
+    sides = [F.xxhash64("sign", F.lit(side), F.shiftright("place", 16 * (1 - side)).bitwiseAND(0xFFFF)) for side in (0, 1)]
+    groups = found.join(shared, "sign").select("id", F.explode(F.array(*sides)).alias("sign"), F.shiftright("place", 32).cast("int").alias("x"), F.lit(1).alias("n"))
+    compared = []
+    while True:
+        groups = settled(groups)
+        first = groups.groupBy("sign").agg(F.min(F.struct("id", "x")).alias("other"), F.max("id").alias("last"))
+        met = groups.join(first.where(F.col("other.id") < F.col("last")).select("sign", "other"), "sign").where(F.col("id") != F.col("other.id"))
+        pairs = settled(met.groupBy("id", F.col("other.id").alias("other")).agg(F.collect_set(F.struct("x", "n", F.col("other.x").alias("y"))).alias("met")))
+        if compared and pairs.isEmpty():
+            break
+        others = _mostly(rows, pairs.select(F.col("other").alias("id")).distinct())
+        others = others.select(F.col("id").alias("other"), F.col("text").alias("other_text"))
+        with_text = pairs.join(_mostly(rows, pairs.select("id").distinct()), "id").join(others, "other")
+        result = settled(with_text.mapInPandas(compare, f"id {id_type}, other {id_type}, a int, b int, c int, d int, sign long"))
+        compared.append(result.where("sign is null").drop("sign"))
+        groups = result.where("sign is not null").select("id", "sign", F.col("a").alias("x"), F.col("b").alias("n")).distinct()
+    alike = reduce(DataFrame.unionAll, compared).select("id", "other", F.struct("a", "b", "c", "d").alias("p"))
     spans = alike.select("id", F.col("p.a").alias("start"), F.col("p.b").alias("end"), F.col("other").alias("like")).unionByName(
         alike.select(F.col("other").alias("id"), F.col("p.c").alias("start"), F.col("p.d").alias("end"), F.col("id").alias("like"))
     )
