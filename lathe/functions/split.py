@@ -4,7 +4,7 @@ A keyed row's side is decided by a seeded hash of its key alone, so the same
 seed and input give the same assignment however the data is partitioned,
 and a row's side never depends on other rows.  The bucket is the first 32
 bits of an MD5 digest modulo 10,000, which other SQL engines can recompute
-exactly.  Tables without a key fall back to Spark's seeded ``randomSplit``.
+exactly.  In tables without a key, a row is known by its values and its number among equal rows.
 """
 
 from __future__ import annotations
@@ -46,11 +46,13 @@ def split_by_key(
 def split_rows(df: DataFrame, train_share: float, seed: int) -> tuple[DataFrame, DataFrame]:
     """Seeded split of a table without a key; repeated rows are separate rows.
 
-    Spark sorts each input partition before sampling, so the split is stable
-    for a given input layout and survives recomputation of lost partitions.
+    Equal rows are counted before they are dealt out by their number, so the split does not depend on
+    files, partitions or the order of rows.
     """
-    train, holdout = df.randomSplit([train_share, 1.0 - train_share], seed)
-    return train, holdout
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).withColumn("_row", F.xxhash64(*df.columns))
+    train = in_training(seed, ["_row", "_copy"], train_share)
+    return rows.where(train).select(df.columns), rows.where(~train).select(df.columns)
 
 
 def label_rows_split(df: DataFrame, train_share: float, seed: int, name: str = "split") -> DataFrame:

@@ -28,6 +28,19 @@ def lower_median(df: DataFrame, group: str, value: str, out: str = "median") ->
     return hist.where(F.col("_cum") * 2 >= F.col("_all")).groupBy(group).agg(F.min(value).alias(out))
 
 
+def exact_quantiles(counts: DataFrame, group: str, value: str, n: str, parts: int, name: str) -> DataFrame:
+    """Exact quantiles per group from a histogram: rows ``(group, name)``, an array of the ``parts - 1`` inner ones.
+
+    The i-th is the smallest value with at least ``i / parts`` of the rows at or below it.  Values repeat where one
+    covers several parts.  NULL values are skipped.
+    """
+    hist = counts.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.sum(n).alias("_n"))
+    upto = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("_upto", F.sum("_n").over(upto)).withColumn("_all", F.sum("_n").over(Window.partitionBy(group)))
+    reached = [F.min(F.when(F.col("_upto") * parts >= F.col("_all") * i, F.col(value))) for i in range(1, parts)]
+    return hist.groupBy(group).agg(F.array(*reached).alias(name))
+
+
 def approx_quantiles(
     df: DataFrame, group: str, value: str, probabilities: Sequence[float], names: Sequence[str], accuracy: int = 10_000
 ) -> DataFrame:

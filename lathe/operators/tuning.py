@@ -138,8 +138,11 @@ def training_frame(df: DataFrame, rows: int | None = None, rows_per_partition: i
     ``rows_per_partition`` rows each): large inputs spread over the whole
     cluster, while small ones are not split into tasks that cost more to
     schedule than to run.  Explicit repartitioning keeps its partition count
-    under adaptive execution.
+    under adaptive execution.  The cache is filled here, so callers can release
+    what the inputs were made from.
     """
     rows = df.count() if rows is None else rows
     partitions = max(1, -(-rows // rows_per_partition))
-    return df.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = df.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    frame.count()
+    return frame

@@ -161,4 +161,4 @@ def upsert_chapter_views(spark: SparkSession, source: str, cutoff: datetime.date
     late = raw.where(~(F.col("observation_date") < F.lit(cutoff)) | F.col("observation_date").isNull())
     for batch in (early, late, early):
         merge_observations(spark, batch, table)
-    return read_back(spark, table).select(*OBSERVATION_COLUMNS)
+    return read_back(spark, table, raw.schema).select(*OBSERVATION_COLUMNS)

@@ -254,7 +254,6 @@ def _prepared(spark: SparkSession, source: str, label: str):
     try:
         pipeline, names = _features(df)
         feats = training_frame(label_split(pipeline.transform(df), KEY, 0.9, SEED).select(*KEY, "split", "label", "features"))
-        feats.count()
     finally:
         df.unpersist()
     return feats, pipeline, names
@@ -370,7 +369,6 @@ def churn_logistic_fit(spark: SparkSession, source: str) -> DataFrame:
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     pipeline, names = _features(df)
     feats = training_frame(pipeline.transform(df).select("label", "features"))
-    feats.count()
     df.unpersist()
     try:
         model = logistic_regression(reg_param=0.001, elastic_net=0.0).fit(feats)

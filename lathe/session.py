@@ -43,12 +43,20 @@ def input_tag(path: str) -> str:
 
 
 def content_tag(table: DataFrame) -> str:
-    """A tag of the files a table is read from (path, size, modification time): it changes with its content."""
-    parts = [f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
-    files = table.select(F.xxhash64(*parts).cast("decimal(38,0)").alias("file")).distinct()
-    return hashlib.sha1(str(files.agg(F.sum("file")).first()[0]).encode()).hexdigest()[:12]
+    """A tag of the files a table is read from (path, size, modification time): it changes with its content.
+
+    Files are listed, not read.
+    """
+    files = table.sparkSession.read.format("binaryFile").load(table.inputFiles())
+    signs = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file"))
+    return hashlib.sha1(str(signs.agg(F.sum("file")).first()[0]).encode()).hexdigest()[:12]
 
 
 def job_path(spark: SparkSession, source: str, job: str, *parts: str) -> str:
     """Folder for one job's output over one input folder; stable, so reruns overwrite it."""
     return "/".join([work_root(spark), f"lathe-{__version__}", input_tag(source), job, *parts])
+
+
+def blocks_for(rows: int, rows_per_block: int) -> int:
+    """Blocks that hold ``rows_per_block`` rows each on average."""
+    return max(1, -(-rows // rows_per_block))
