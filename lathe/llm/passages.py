@@ -67,15 +67,23 @@ def _surroundings(hashes: np.ndarray, at: np.ndarray, reach: int) -> tuple[np.nd
     return (_mix(before) >> np.uint64(48)).astype(np.int64), (_mix(after) >> np.uint64(48)).astype(np.int64)
 
 
-def _stretch(alike: np.ndarray, at: int, share: float) -> tuple[int, int]:
-    """The longest stretch around ``at`` that begins and ends alike and of which at least ``share`` is alike."""
-    total = np.concatenate([[0.0], np.cumsum(alike - share)])
-    starts, ends = np.flatnonzero(alike[: at + 1]), at + 1 + np.flatnonzero(alike[at:])
-    # The first start that lies no higher than an end is the furthest one for it.
-    first = np.searchsorted(-np.minimum.accumulate(total[starts]), -total[ends])
-    begins = np.where(first < len(starts), starts[np.minimum(first, len(starts) - 1)], ends)
-    best = int((ends - begins).argmax())
-    return int(begins[best]), int(ends[best])
+def _stretches(alike: np.ndarray, least: int, share: float) -> list[tuple[int, int]]:
+    """Stretches of ``least`` or more that begin and end alike and of which at least ``share`` is alike, the longest first."""
+    found, ranges = [], [(0, len(alike))]
+    while ranges:
+        low, high = ranges.pop()
+        starts = low + np.flatnonzero(alike[low:high])
+        if high - low < least or not len(starts):
+            continue
+        total = np.concatenate([[0.0], np.cumsum(alike[low:high] - share)])
+        # The first start that lies no higher than an end is the furthest one for it.
+        begins = starts[np.searchsorted(-np.minimum.accumulate(total[starts - low]), -total[starts + 1 - low])]
+        best = int((starts - begins).argmax())
+        start, end = int(begins[best]), int(starts[best]) + 1
+        if end - start >= least:
+            found.append((start, end))
+            ranges += [(low, start), (end, high)]
+    return found
 
 
 def _common_run(a: np.ndarray, b: np.ndarray, x: int, y: int) -> tuple[int, int]:
@@ -86,47 +94,35 @@ def _common_run(a: np.ndarray, b: np.ndarray, x: int, y: int) -> tuple[int, int]
     return back - 1 - int(before[-1]) if len(before) else back, int(after[0]) if len(after) else on
 
 
-def alike_passages(a: np.ndarray, b: np.ndarray, places: Iterable[int], least: int, similarity: float) -> list[tuple[int, int, int, int]]:
-    """Stretches (start, end, start, end) of both texts around the ``places`` of ``a``, wherever ``b`` has their shingles, with a Jaccard similarity of ``similarity``.
+def alike_passages(a: np.ndarray, b: np.ndarray, places: Iterable[tuple[int, int]], least: int, similarity: float) -> list[tuple[int, int, int, int]]:
+    """Stretches (start, end, start, end) of both texts with a Jaccard similarity of ``similarity``.
 
     If the share ``2 s / (1 + s)`` of each stretch occurs in the other, their similarity is s or more.  Passages that
-    are neighbours in one text only make its stretch too long, so both are narrowed to what the other one holds.
+    are neighbours in one text only make its stretch too long, so each is narrowed to what the other one holds.  Repeated shingles
+    can hide the difference of two stretches; what agrees word for word around one of the ``places`` is alike in any case.
     """
     share = 2 * similarity / (1 + similarity) - 1e-9
-    in_b, in_a, found = np.isin(a, b), np.zeros(len(a), bool), []
-    open_b = np.ones(len(b), bool)
-    for x in sorted(places):
-        there = np.flatnonzero((b == a[x]) & (open_b | ~in_a[x]))
-        widest = _stretch(in_b, x, share) if len(there) else (0, 0)
-        while len(there) and widest[1] - widest[0] >= least:
-            y, there = int(there[0]), there[1:]
-            span = _narrowed(a, b, x, y, widest, least, similarity)
-            if span:
-                found.append(span)
-                in_a[span[0] : span[1]], open_b[span[2] : span[3]] = True, False
-                there = there[open_b[there]]
-    return found
+    within = lambda x, y: _stretches(np.isin(x, y), least, share)
+    found = set()
+    for start, end in within(a, b):
+        for low, high in within(b, a[start:end]):
+            for first, last in within(a[start:end], b[low:high]):
+                x = start + first, start + last
+                found |= {(*x, low + i, low + j) for i, j in within(b[low:high], a[slice(*x)]) if _similar(a[slice(*x)], b[low + i : low + j], similarity)}
+    runs: dict[int, int] = {}
+    for x, y in sorted(places):
+        if x >= runs.get(x - y, 0):
+            back, on = _common_run(a, b, x, y)
+            runs[x - y] = x + on
+            if back + on >= least and not any(s <= x - back and x + on <= e and t <= y - back and y + on <= u for s, e, t, u in found):
+                found.add((x - back, x + on, y - back, y + on))
+    return sorted(found)
 
 
-def _narrowed(a: np.ndarray, b: np.ndarray, x: int, y: int, widest: tuple[int, int], least: int, similarity: float) -> tuple[int, int, int, int] | None:
-    """The alike stretches around ``x``, within ``widest``, and ``y``, if there are any."""
-    share = 2 * similarity / (1 + similarity) - 1e-9
-    (start, end), low, high, before = widest, 0, len(b), None
-    while before != (start, end, low, high) and min(end - start, high - low) >= least:
-        before = start, end, low, high
-        first, last = _stretch(np.isin(b[low:high], a[start:end]), y - low, share)
-        low, high = low + first, low + last
-        first, last = _stretch(np.isin(a[start:end], b[low:high]), x - start, share)
-        start, end = start + first, start + last
-    if min(end - start, high - low) < least:
-        return None
-    one, two = np.unique(a[start:end]), np.unique(b[low:high])
+def _similar(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    one, two = np.unique(a), np.unique(b)
     both = len(np.intersect1d(one, two, assume_unique=True))
-    if both >= similarity * (len(one) + len(two) - both):
-        return start, end, low, high
-    # Repeated shingles can hide the difference of two stretches; what agrees word for word is alike in any case.
-    back, on = _common_run(a, b, x, y)
-    return (x - back, x + on, y - back, y + on) if back + on >= least else None
+    return both >= similarity * (len(one) + len(two) - both)
 
 
 def _partings(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int, int]], most: int) -> list[tuple[int, int, int]]:
@@ -207,8 +203,11 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 own = shingles(x, width)
                 # Rows that repeat a key can have other texts than the one that met.
                 places = [(p["x"], p["n"], p["y"]) for p in met if p["x"] + p["n"] <= len(own) and p["y"] < len(known) and own[p["x"]] == known[p["y"]]]
-                out += [(i, other, *span, None) for span in alike_passages(own, known, {p[0] for p in places}, least, similarity)]
-                out += [(i, None, start, n, None, None, sign) for sign, start, n in _partings(own, known, places, least)]
+                spans = alike_passages(own, known, [(x, y) for x, _, y in places], least, similarity)
+                out += [(i, other, *span, None) for span in spans]
+                # What is in a passage already needs no other partner.
+                apart = [p for p in places if not any(span[0] <= p[0] < span[1] for span in spans)]
+                out += [(i, None, start, n, None, None, sign) for sign, start, n in _partings(own, known, apart, least)]
             yield pd.DataFrame(out, columns=["id", "other", "a", "b", "c", "d", "sign"], dtype=object)
 
     found = rows.mapInPandas(windows, f"id {id_type}, sign long, place long")
