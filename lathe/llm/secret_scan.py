@@ -29,12 +29,13 @@ STRONG = {
     "hex": (re.compile(r"[0-9a-f]+"), 0, 32),
 }
 _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
+_DIGIT = re.compile(r"[0-9]")
 _LONG_HEX = re.compile(r"[0-9a-f]{32}")
 
 #: Parts that are reported only beside complementary parts.
 WEAK = {
     "identifier": re.compile(r"""\b(?:client_?id|access_?(?:key_?)?id|account|user(?:name)?|login)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.@-]{3,})""", re.I | re.A),
-    "credential": re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,39}[0-9])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])"),
+    "credential": re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])"),
     "endpoint": re.compile(r"\b(?:https?|wss?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+", re.A),
 }
 ORDER = {kind: i for i, kind in enumerate([*STRONG, *WEAK])}
@@ -72,8 +73,10 @@ def linked_spans(text: str, strong: list[Span], scope: int = 200) -> list[Span]:
     access = [s for s in strong if s[2] == "access"]
     if not identifiers and not access:
         return []
-    overlaps = lambda m: any(s < m.end() and m.start() < e for s, e, _ in [*strong, *identifiers])
-    words = [(*m.span(), "credential") for m in WEAK["credential"].finditer(text) if not overlaps(m)]
+    starts, ends = sorted(s for s, _, _ in strong + identifiers), sorted(e for _, e, _ in strong + identifiers)
+    # No span overlaps a word if all that begin before its end are over at its start.
+    free = lambda m: bisect_left(starts, m.end()) == bisect_right(ends, m.start())
+    words = [(*m.span(), "credential") for m in WEAK["credential"].finditer(text) if _DIGIT.search(m[0]) and free(m)]
     secrets = [s for s in strong if s[2] != "access"] + words
     known = list(_near(identifiers, secrets, scope))
     found = known + list(_near(words, identifiers + access, scope))
