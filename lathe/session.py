@@ -47,9 +47,12 @@ def content_tag(table: DataFrame) -> str:
 
     Files are listed, not read.
     """
-    files = table.sparkSession.read.format("binaryFile").load(table.inputFiles())
-    signs = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file"))
-    return hashlib.sha1(str(signs.agg(F.sum("file")).first()[0]).encode()).hexdigest()[:12]
+    files, total = table.inputFiles(), None
+    if files:
+        listed = table.sparkSession.read.format("binaryFile").load(files)
+        signs = listed.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file"))
+        total = signs.agg(F.sum("file")).first()[0]
+    return hashlib.sha1(str(total).encode()).hexdigest()[:12]
 
 
 def job_path(spark: SparkSession, source: str, job: str, *parts: str) -> str:
