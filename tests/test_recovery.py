@@ -12,10 +12,13 @@ from lathe.operators.clustering import cost
 from lathe.operators.encoding import assembler, fit_category_encoder
 from lathe.operators.profile import pivot_sum
 from lathe.operators.recommend import rating_input
-from lathe.plans.loading import sale_day
+from lathe.plans.loading import sale_day, upsert_chapter_views
 from lathe.session import content_tag
 from lathe.sources import merge
 from lathe.sources.readers import read_csv
+from lathe.streaming.jobs import course_views_stream_totals
+from lathe.streaming.lapses import lapsed_subscriber_alerts
+from tests.conftest import write_source
 
 
 def test_a_merge_replayed_after_a_stop_loses_nothing(spark, tmp_path, monkeypatch):
@@ -96,3 +99,10 @@ def test_csv_fields_may_hold_a_newline(spark, tmp_path):
     with open(path, "w") as f:
         f.write('k,v\n1,"two\nlines"\n')
     assert [r.v for r in read_csv(spark, path, multi_line=True).collect()] == ["two\nlines"]
+
+
+def test_empty_exports_give_empty_tables(spark, tmp_path):
+    for name in ("chapter_views", "course_views"):
+        write_source(spark, str(tmp_path), name, [])
+    for job in (upsert_chapter_views, course_views_stream_totals, lapsed_subscriber_alerts):
+        assert job(spark, str(tmp_path)).collect() == []
