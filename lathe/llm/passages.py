@@ -1,12 +1,11 @@
 """Near-duplicate passages found with compact windows of min-hashes.
 
-A compact window groups all passages of a text that share one min-hash: the
-shingle with the smallest hash and the longest stretch around it in which it stays the
-smallest.  The windows of a text form a Cartesian tree over its hashes,
-of which only those long enough for a passage are kept, so a text has few of them.
-Two passages that are alike share their smallest shingle under most hash
-functions.  Windows are joined on it, and the meeting places of all hash
-functions are checked by comparing the shingles around them.
+A compact window groups all passages of a text that share one min-hash, the
+shingle with the smallest hash: it holds the places where such passages begin.
+The windows of a text come from the Cartesian tree over its hashes.  Two passages that
+are alike share their smallest shingle under most hash functions, so the windows of several
+functions are joined where their intervals overlap, and texts only meet where
+two functions agree on the same passage.  What meets is compared shingle by shingle.
 
 Texts that meet are compared with one of them, their centre, and then dealt out
 by how they go on where they part from it.  Two texts that have more in common with
@@ -15,7 +14,8 @@ each other than with the centre go on alike, so they meet again without it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from zlib import crc32
 
@@ -24,8 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lathe.llm.common import settled, table
+from lathe.llm.common import table
 from lathe.llm.url_filter import Cascade, key_hashes, set_bits
+from lathe.session import work_root
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -47,24 +48,57 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     return _mix(out)
 
 
-def compact_windows(hashes: np.ndarray, least: int) -> list[int]:
-    """Places whose hash is the smallest of some window of ``least`` hashes or more."""
-    found, ranges = [], [(0, len(hashes))]
-    while ranges:
-        start, end = ranges.pop()
-        at = start + int(hashes[start:end].argmin()) if end - start >= least else -1
-        if at >= 0:
-            found.append(at)
-            ranges += [(start, at), (at + 1, end)]
-    return found
-
+def compact_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int) -> np.ndarray:
+    """Rows (start, end, place) of the Cartesian trees over texts, in the order of their starts.
 
-def _surroundings(hashes: np.ndarray, at: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """16-bit hashes of the ``reach`` shingles up to each place and of those from it on."""
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(hashes))])
-    before = total[at + 1] - total[np.maximum(at + 1 - reach, 0)]
-    after = total[np.minimum(at + reach, len(hashes))] - total[at]
-    return (_mix(before) >> np.uint64(48)).astype(np.int64), (_mix(after) >> np.uint64(48)).astype(np.int64)
+    ``hashes`` holds the texts one after another, each from one of ``starts`` to one of ``ends``.
+    Every passage of ``least`` hashes that begins from ``start`` to before ``end`` has its smallest hash at ``place``.
+    One step parts all stretches of a level of the trees.  Of equal hashes the middle one parts a stretch, so a text that
+    repeats itself has a shallow tree.
+    """
+    found, low, high = [np.zeros((0, 3), np.int64)], np.asarray(starts, np.int64), np.asarray(ends, np.int64)
+    while True:
+        long = high - low >= least
+        low, high = low[long], high[long]
+        if not len(low):
+            break
+        size = high - low
+        first = np.cumsum(size) - size
+        part = hashes[np.arange(size.sum()) + np.repeat(low - first, size)]
+        smallest = np.flatnonzero(part == np.repeat(np.minimum.reduceat(part, first), size))
+        begin = np.searchsorted(smallest, first)
+        at = smallest[(begin + np.append(begin[1:], len(smallest))) // 2] - first + low
+        found.append(np.stack([np.maximum(low, at - least + 1), np.minimum(at, high - least) + 1, at], axis=1))
+        low, high = np.stack([low, at + 1], axis=1).ravel(), np.stack([at, high], axis=1).ravel()
+    windows = np.concatenate(found)
+    return windows[windows[:, 0].argsort()]
+
+
+def shared_signatures(texts: Sequence[np.ndarray], least: int, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of all passages of ``least`` shingles: the number of their text, the signature and a place in the passage.
+
+    The windows of one hash function part the beginnings of all passages into intervals.  Where those of two
+    functions overlap, the passages have both smallest hashes in common, which make one signature.
+    """
+    hashes = np.concatenate([np.zeros(0, np.uint64), *texts])
+    ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
+    starts = ends - np.array([len(t) for t in texts], np.int64)
+    ranked = [_mix(hashes ^ seed) for seed in seeds]
+    windows = [compact_windows(r, starts, ends, least) for r in ranked]
+    signs, places = [], []
+    for k in range(len(seeds)):
+        one, two = windows[k - 1], windows[k]
+        begins = np.union1d(one[:, 0], two[:, 0])
+        x = one[np.searchsorted(one[:, 0], begins, "right") - 1, 2]
+        y = two[np.searchsorted(two[:, 0], begins, "right") - 1, 2]
+        sign = _mix(ranked[k - 1][x] + _mix(ranked[k][y] ^ seeds[k]))
+        # Neighbouring passages can differ in neither.
+        new = np.append(True, (sign[1:] != sign[:-1]) | (x[1:] != x[:-1]))[: len(x)]
+        signs.append(sign[new])
+        places.append(x[new])
+    place = np.concatenate(places)
+    text = np.searchsorted(ends, place, "right")
+    return text, np.concatenate(signs).view(np.int64), place - starts[text]
 
 
 def _stretches(alike: np.ndarray, least: int, share: float) -> list[tuple[int, int]]:
@@ -148,6 +182,13 @@ def _partings(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int, int]]
     return list(zip(signs.tolist(), start.tolist(), (end - start).tolist()))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder as Parquet, which takes a fraction of a checkpoint's room."""
+    path = f"{work_root(df.sparkSession)}/passages-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _mostly(rows: DataFrame, ids: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
     """The ``rows`` whose ``id`` is in ``ids``, and a few others: a Bloom filter that spares the shuffle of most other texts."""
     first, second = key_hashes("id")
@@ -158,14 +199,13 @@ def _mostly(rows: DataFrame, ids: DataFrame, max_bytes: int = 16 << 20) -> DataF
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50, width: int = 5,
-                      similarity: float = 0.8, hashes: int = 3, reach: int = 6) -> DataFrame:
+                      similarity: float = 0.8, hashes: int = 4) -> DataFrame:
     """Rows ``(key, first_word, n_words, like_id)``: passages that stand in another document too, nearly or exactly.
 
     Overlapping passages of a document are one.  ``like_id`` is the smallest key of the documents it was
     compared with.  Documents that meet at a shingle are compared with the one of smallest key there, so a passage in
     many documents costs few comparisons for each; those that part from it in the same way meet again, until all have parted.
-    Texts only meet if the ``reach`` shingles before or after a place agree as well, which tells
-    passages from common lines.  Null texts, texts under ``min_words`` words and rows with a null key give no rows; rows
+    Each of the ``hashes`` functions is joined with its neighbour, and one joint signature is enough for texts to meet.  Null texts, texts under ``min_words`` words and rows with a null key give no rows; rows
     that repeat a key are taken as one document.
     """
     least = min_words - width + 1
@@ -176,18 +216,21 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def windows(batches):
         for batch in batches:
-            ids, signs, places = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for i, content in enumerate(batch["text"]):
+            ids, texts, held = [], [], 0
+            for i, content in zip(batch["id"], batch["text"]):
                 found = shingles(content, width)
-                for k in range(hashes if len(found) >= least else 0):
-                    ranked = _mix(found ^ seeds[k])
-                    at = np.array(compact_windows(ranked, least))
-                    before, after = _surroundings(found, at, reach)
-                    ids += [i] * len(at)
-                    places.append(at << 32 | before << 16 | after)
-                    signs.append(ranked[at])
-            sign, place = np.concatenate(signs).view(np.int64), np.concatenate(places)
-            yield pd.DataFrame({"id": batch["id"].iloc[ids].to_numpy(), "sign": sign, "place": place})
+                if len(found) >= least:
+                    ids.append(i)
+                    texts.append(found)
+                    held += len(found)
+                if held > 200_000:
+                    yield signed(ids, texts)
+                    ids, texts, held = [], [], 0
+            yield signed(ids, texts)
+
+    def signed(ids, texts):
+        text, sign, place = shared_signatures(texts, least, seeds)
+        return pd.DataFrame({"id": pd.Series(ids, dtype=object).to_numpy()[text], "sign": sign, "x": place})
 
     def compare(batches):
         last, known = None, None
@@ -210,22 +253,19 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 out += [(i, None, start, n, None, None, sign) for sign, start, n in _partings(own, known, apart, least)]
             yield pd.DataFrame(out, columns=["id", "other", "a", "b", "c", "d", "sign"], dtype=object)
 
-    found = rows.mapInPandas(windows, f"id {id_type}, sign long, place long")
-    shared = found.groupBy("sign").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("sign")
-    sides = [F.xxhash64("sign", F.lit(side), F.shiftright("place", 16 * (1 - side)).bitwiseAND(0xFFFF)) for side in (0, 1)]
-    groups = found.join(shared, "sign").select("id", F.explode(F.array(*sides)).alias("sign"), F.shiftright("place", 32).cast("int").alias("x"), F.lit(1).alias("n"))
+    groups = rows.mapInPandas(windows, f"id {id_type}, sign long, x int").withColumn("n", F.lit(1))
     compared = []
     while True:
-        groups = settled(groups)
+        groups = stored(groups)
         first = groups.groupBy("sign").agg(F.min(F.struct("id", "x")).alias("other"), F.max("id").alias("last"))
         met = groups.join(first.where(F.col("other.id") < F.col("last")).select("sign", "other"), "sign").where(F.col("id") != F.col("other.id"))
-        pairs = settled(met.groupBy("id", F.col("other.id").alias("other")).agg(F.collect_set(F.struct("x", "n", F.col("other.x").alias("y"))).alias("met")))
+        pairs = stored(met.groupBy("id", F.col("other.id").alias("other")).agg(F.collect_set(F.struct("x", "n", F.col("other.x").alias("y"))).alias("met")))
         if compared and pairs.isEmpty():
             break
         others = _mostly(rows, pairs.select(F.col("other").alias("id")).distinct())
         others = others.select(F.col("id").alias("other"), F.col("text").alias("other_text"))
         with_text = pairs.join(_mostly(rows, pairs.select("id").distinct()), "id").join(others, "other")
-        result = settled(with_text.mapInPandas(compare, f"id {id_type}, other {id_type}, a int, b int, c int, d int, sign long"))
+        result = stored(with_text.mapInPandas(compare, f"id {id_type}, other {id_type}, a int, b int, c int, d int, sign long"))
         compared.append(result.where("sign is null").drop("sign"))
         groups = result.where("sign is not null").select("id", "sign", F.col("a").alias("x"), F.col("b").alias("n")).distinct()
     alike = reduce(DataFrame.unionAll, compared).select("id", "other", F.struct("a", "b", "c", "d").alias("p"))
