@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lathe.llm.common import table
-from lathe.llm.url_filter import Cascade, key_hashes, set_bits
 from lathe.session import work_root
 
 
@@ -189,15 +188,6 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _mostly(rows: DataFrame, ids: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
-    """The ``rows`` whose ``id`` is in ``ids``, and a few others: a Bloom filter that spares the shuffle of most other texts."""
-    first, second = key_hashes("id")
-    size = min(max_bytes, max(8, ids.count()))
-    wanted = Cascade((set_bits(ids.select(first.alias("first"), second.alias("second")), 0, size, 4),), 4)
-    holds = F.pandas_udf(lambda a, b: pd.Series(wanted.holds(a.to_numpy(), b.to_numpy())), "boolean")
-    return rows.where(holds(first, second))
-
-
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50, width: int = 5,
                       similarity: float = 0.8, hashes: int = 4) -> DataFrame:
     """Rows ``(key, first_word, n_words, like_id)``: passages that stand in another document too, nearly or exactly.
@@ -245,11 +235,11 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     last, known = y, shingles(y, width)
                 own = shingles(x, width)
                 # Rows that repeat a key can have other texts than the one that met.
-                places = [(p["x"], p["n"], p["y"]) for p in met if p["x"] + p["n"] <= len(own) and p["y"] < len(known) and own[p["x"]] == known[p["y"]]]
-                spans = alike_passages(own, known, [(x, y) for x, _, y in places], least, similarity)
+                places = [(p["x"], p["n"], p["y"], p["all"]) for p in met if p["x"] + p["n"] <= len(own) and p["y"] < len(known) and own[p["x"]] == known[p["y"]]]
+                spans = alike_passages(own, known, [(x, y) for x, _, y, _ in places], least, similarity)
                 out += [(i, other, *span, None) for span in spans]
                 # What is in a passage already needs no other partner.
-                apart = [p for p in places if not any(span[0] <= p[0] < span[1] for span in spans)]
+                apart = [p[:3] for p in places if not p[3] and not any(span[0] <= p[0] < span[1] for span in spans)]
                 out += [(i, None, start, n, None, None, sign) for sign, start, n in _partings(own, known, apart, least)]
             yield pd.DataFrame(out, columns=["id", "other", "a", "b", "c", "d", "sign"], dtype=object)
 
@@ -257,14 +247,21 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     compared = []
     while True:
         groups = stored(groups)
-        first = groups.groupBy("sign").agg(F.min(F.struct("id", "x")).alias("other"), F.max("id").alias("last"))
-        met = groups.join(first.where(F.col("other.id") < F.col("last")).select("sign", "other"), "sign").where(F.col("id") != F.col("other.id"))
-        pairs = stored(met.groupBy("id", F.col("other.id").alias("other")).agg(F.collect_set(F.struct("x", "n", F.col("other.x").alias("y"))).alias("met")))
+        # What is left of a few texts is compared each with each, so that nothing of them remains.
+        places = groups.groupBy("sign", "id").agg(F.min("x").alias("x")) if compared else groups
+        few = F.col("texts") <= (12 if compared else 2)
+        first = places.groupBy("sign").agg(F.min(F.struct("id", "x")).alias("other"), F.max("id").alias("last"), F.count(F.lit(1)).alias("texts"))
+        centres = first = first.where(F.col("other.id") < F.col("last")).select("sign", "other", few.alias("all"))
+        if compared:
+            each = places.select("sign", F.struct("id", "x").alias("other")).join(first.where("all").select("sign"), "sign")
+            centres = first.where("not all").unionByName(each.withColumn("all", F.lit(True)))
+        met = groups.join(centres, "sign").where(F.col("id") > F.col("other.id"))
+        pairs = stored(met.groupBy("id", F.col("other.id").alias("other")).agg(F.collect_set(F.struct("x", "n", F.col("other.x").alias("y"), "all")).alias("met")))
         if compared and pairs.isEmpty():
             break
-        others = _mostly(rows, pairs.select(F.col("other").alias("id")).distinct())
-        others = others.select(F.col("id").alias("other"), F.col("text").alias("other_text"))
-        with_text = pairs.join(_mostly(rows, pairs.select("id").distinct()), "id").join(others, "other")
+        # While the pairs are few, Spark sends them to the texts, and only texts that meet are shuffled.
+        others = rows.select(F.col("id").alias("other"), F.col("text").alias("other_text")).join(pairs.select("other"), "other", "left_semi")
+        with_text = pairs.join(rows, "id").join(others, "other")
         result = stored(with_text.mapInPandas(compare, f"id {id_type}, other {id_type}, a int, b int, c int, d int, sign long"))
         compared.append(result.where("sign is null").drop("sign"))
         groups = result.where("sign is not null").select("id", "sign", F.col("a").alias("x"), F.col("b").alias("n")).distinct()
