@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lathe.functions.columns import month_of, within_int32
 from lathe.session import job_path
-from lathe.sources.merge import merge_into
+from lathe.sources.merge import merge_into, read_merged
 from lathe.sources.readers import read_table
 from lathe.sources.schemas import CHAPTER_VIEWS, HOUSE_SALES, KEYS
 from lathe.sources.sinks import read_back, write_partitions, write_table
@@ -161,4 +161,4 @@ def upsert_chapter_views(spark: SparkSession, source: str, cutoff: datetime.date
     late = raw.where(~(F.col("observation_date") < F.lit(cutoff)) | F.col("observation_date").isNull())
     for batch in (early, late, early):
         merge_observations(spark, batch, table)
-    return read_back(spark, table, raw.schema).select(*OBSERVATION_COLUMNS)
+    return read_merged(spark, table, KEYS["chapter_views"], "observation_month", raw.schema).select(*OBSERVATION_COLUMNS)

@@ -12,18 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, DateType, LongType, StructType
 
 from lathe.session import job_path
+from lathe.sources.merge import read_merged
 from lathe.sources.readers import read_table_stream
-from lathe.sources.sinks import read_back
 from lathe.streaming.runner import drain, upserting
 
 #: Months without activity that make a lapse.
 MONTHS_AWAY = 2
 
 LAPSES = (
-    StructType().add("subscriber_id", LongType()).add("latest_month", DateType()).add("lapses", ArrayType(DateType())).add("bucket", IntegerType())
+    StructType().add("subscriber_id", LongType()).add("latest_month", DateType()).add("lapses", ArrayType(DateType()))
 )
 
 # Active months that two months without activity follow, up to the latest month of the table.
@@ -37,16 +37,13 @@ WHERE month + INTERVAL 2 MONTH <= (SELECT max(month) FROM r)
 """
 
 
-def lapses(stream: DataFrame, buckets: int = 16) -> DataFrame:
+def lapses(stream: DataFrame) -> DataFrame:
     """Per subscriber the latest month seen and every active month without activity in the months after it."""
     month = F.trunc("observation_date", "month")
     active = F.collect_set(F.when(F.col("is_cancelled").eqNullSafe(False), month))
     months = stream.groupBy("subscriber_id").agg(F.max(month).alias("latest_month"), active.alias("active"))
     follows = lambda m: F.exists("active", lambda other: (other > m) & (other <= F.add_months(m, MONTHS_AWAY)))
-    return months.select(
-        "subscriber_id", "latest_month", F.filter("active", lambda m: ~follows(m)).alias("lapses"),
-        F.pmod(F.xxhash64("subscriber_id"), F.lit(buckets)).cast("int").alias("bucket"),
-    )
+    return months.select("subscriber_id", "latest_month", F.filter("active", lambda m: ~follows(m)).alias("lapses"))
 
 
 def current_alerts(table: DataFrame) -> DataFrame:
@@ -64,5 +61,5 @@ def lapsed_subscriber_alerts(spark: SparkSession, source: str, folder: str | Non
     """
     base = folder or job_path(spark, source, "lapsed_subscriber_alerts", spark.sparkContext.applicationId)
     stream = read_table_stream(spark, source, "chapter_views", files_per_batch)
-    drain(lapses(stream), f"{base}/checkpoint", upserting(spark, f"{base}/table", ["subscriber_id"], "bucket"), output_mode="update")
-    return current_alerts(read_back(spark, f"{base}/table", LAPSES))
+    drain(lapses(stream), f"{base}/checkpoint", upserting(spark, f"{base}/table", ["subscriber_id"]), output_mode="update")
+    return current_alerts(read_merged(spark, f"{base}/table", ["subscriber_id"], schema=LAPSES))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lathe.plans import competitors, courses, loading, subscribers, trials
+from lathe.sources.merge import read_merged
 from lathe.sources.readers import read_table, read_table_stream
 from lathe.sources.schemas import CHAPTER_VIEWS, COURSE_VIEWS, KEYS
 from lathe.streaming.jobs import churn_stream_scoring, course_totals, ingest_observations
@@ -64,7 +65,7 @@ def test_merge_is_idempotent_and_order_free(spark, data_root, tmp_path):
         table = str(tmp_path / name)
         for batch in order:
             loading.merge_observations(spark, batch, table)
-        got = _frame(spark.read.parquet(table))
+        got = _frame(read_merged(spark, table, KEY, "observation_month"))
         pd.testing.assert_frame_equal(got, want, check_dtype=False)
 
 
@@ -76,12 +77,13 @@ def test_stream_ingest_resumes_from_checkpoint_without_loss_or_copies(spark, tmp
     spark.createDataFrame(rows[3:6], CHAPTER_VIEWS).write.mode("append").parquet(str(target))
     table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
     ingest_observations(spark, read_table_stream(spark, str(folder), "chapter_views"), table, checkpoint)
-    assert len(_frame(spark.read.parquet(table))) == len({(r[0], r[1]) for r in rows[:6]})
+    stored = lambda: _frame(read_merged(spark, table, KEY, "observation_month"))
+    assert len(stored()) == len({(r[0], r[1]) for r in rows[:6]})
     late = rows[6:] + [_obs(8, datetime.date(2024, 1, 1))]
     spark.createDataFrame(late, CHAPTER_VIEWS).write.mode("append").parquet(str(target))
     ingest_observations(spark, read_table_stream(spark, str(folder), "chapter_views"), table, checkpoint)
     ingest_observations(spark, read_table_stream(spark, str(folder), "chapter_views"), table, checkpoint)
-    pd.testing.assert_frame_equal(_frame(spark.read.parquet(table)), _distinct(rows + late), check_dtype=False)
+    pd.testing.assert_frame_equal(stored(), _distinct(rows + late), check_dtype=False)
 
 
 def test_stream_totals_equal_batch_totals_after_restart(spark, tmp_path):
@@ -100,7 +102,7 @@ def test_stream_totals_equal_batch_totals_after_restart(spark, tmp_path):
     run()
     spark.createDataFrame(views[4:] + views[:1], COURSE_VIEWS).write.mode("append").parquet(str(target))
     run()
-    got = spark.read.parquet(table).drop("bucket").toPandas().sort_values(["user_id", "course_id"]).reset_index(drop=True)
+    got = read_merged(spark, table, ["user_id", "course_id"], "bucket").drop("bucket").toPandas().sort_values(["user_id", "course_id"]).reset_index(drop=True)
     batch = course_totals(spark.createDataFrame(views + views[:1], COURSE_VIEWS))
     want = batch.toPandas().sort_values(["user_id", "course_id"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(got[want.columns.tolist()], want, check_dtype=False)

@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import re
 
 import numpy as np
 import pytest
@@ -21,31 +22,48 @@ from lathe.streaming.lapses import lapsed_subscriber_alerts
 from tests.conftest import write_source
 
 
-def test_a_merge_replayed_after_a_stop_loses_nothing(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stopped", ["batch_id=-1", "batch_id=2"])
+def test_a_merge_replayed_after_a_stop_loses_nothing(spark, tmp_path, monkeypatch, stopped):
+    """The third batch begins a new generation; it stops while writing the rows so far, or its own."""
     table = str(tmp_path / "t")
     rows = lambda *r: spark.createDataFrame(list(r), "k int, v string")
-    merge.merge_into(spark, rows((1, "a"), (2, "b")), table, ["k"], batch_id=0)
+    put = lambda number, *r: merge.merge_into(spark, rows(*r), table, ["k"], batch_id=number, fold_every=2)
+    stored = lambda: sorted(map(tuple, merge.read_merged(spark, table, ["k"]).collect()))
+    put(0, (1, "a"), (2, "b"))
+    put(1, (4, "e"))
 
     def stop(df, path, *rest):
-        if path == table:
+        if path.endswith(stopped):
             df.limit(0).write.mode("overwrite").parquet(path)
-            raise RuntimeError("stopped while the table was being replaced")
+            raise RuntimeError("stopped while writing")
         return write(df, path, *rest)
 
     write = merge.write_table
     monkeypatch.setattr(merge, "write_table", stop)
     with pytest.raises(RuntimeError):
-        merge.merge_into(spark, rows((2, "c"), (3, "d")), table, ["k"], batch_id=1)
+        put(2, (2, "c"), (3, "d"))
+    assert stored() == [(1, "a"), (2, "b"), (4, "e")]
     monkeypatch.setattr(merge, "write_table", write)
-    merge.merge_into(spark, rows((2, "c"), (3, "d")), table, ["k"], batch_id=1)
-    assert sorted(map(tuple, spark.read.parquet(table).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+    for _ in range(2):
+        put(2, (2, "c"), (3, "d"))
+        assert stored() == [(1, "a"), (2, "c"), (3, "d"), (4, "e")]
 
 
 def test_merges_keep_rows_without_a_partition_value(spark, tmp_path):
     table = str(tmp_path / "t")
     for row in [(1, None), (2, 5), (3, None)]:
         merge.merge_into(spark, spark.createDataFrame([row], "k int, p int"), table, ["k"], "p")
-    assert sorted(r.k for r in spark.read.parquet(table).collect()) == [1, 2, 3]
+    assert sorted(r.k for r in merge.read_merged(spark, table, ["k"], "p").collect()) == [1, 2, 3]
+
+
+def test_many_merges_read_only_the_last_generation(spark, tmp_path):
+    table = str(tmp_path / "t")
+    for n in range(11):
+        batch = spark.createDataFrame([(n, n), (n + 1, None), (0, n)] if n else [(0, 0)], "k int, v int")
+        merge.merge_into(spark, batch, table, ["k"], fold_every=4)
+    found = merge.read_merged(spark, table, ["k"])
+    assert {r.k: r.v for r in found.collect()} == {0: 10, **{k: k for k in range(1, 11)}, 11: None}
+    assert {re.search("generation=([0-9]+)", f)[1] for f in found.inputFiles()} == {"2"}
 
 
 def test_the_tag_of_an_input_follows_its_content(spark, tmp_path):
