@@ -60,15 +60,16 @@ def packed(docs: DataFrame, size: str, source: str, cluster: str, key: str = "do
 
     A document longer than a bin is cut into pieces that fill bins of their own and
     a rest that is packed like any other; ``first`` is where a piece begins in
-    its document.  Null and zero sizes take no room but keep a row.  A null source or
-    cluster is in conflict with nothing.  Equal rows are documents of their own.
+    its document.  Null and zero sizes take no room but keep a row, and are in conflict with
+    nothing, like a null source or cluster.  Equal rows are documents of their own.
 
     Documents are dealt into blocks of about ``rows_per_block`` by a hash and
     packed from the largest to the smallest in each, so that memory and time of a task
     do not grow with the table.  ``bin`` is a string that is unique in the result.
     """
+    filled = lambda name: F.when(F.col(size) > 0, F.col(name))
     items = docs.select(F.col(key).alias("id"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
-                        F.col(source).alias("source"), F.col(cluster).alias("cluster"))
+                        filled(source).alias("source"), filled(cluster).alias("cluster"))
     items = settled(items)
     blocks = blocks_for(items.count(), rows_per_block)
     whole = F.floor(F.col("size") / capacity)

@@ -21,8 +21,8 @@ _SPACE = r"[\x20\x09-\x0D]+"
 _WINDOW = 3
 
 #: Classes of characters; whatever else a text's words hold, mostly small letters, is one more class.
-SYMBOLS = r"[#*$%&|<>]"
-CHARACTER_CLASSES = ("[A-Z]", "[0-9]", r"[.,;:?!'\"()-]", SYMBOLS, r"[^\x00-\x7F]")
+SYMBOLS, NON_ASCII = r"[#*$%&|<>]", r"[^\x00-\x7F]"
+CHARACTER_CLASSES = ("[A-Z]", "[0-9]", r"[.,;:?!'\"()-]", SYMBOLS, NON_ASCII)
 
 #: Frequent short words of English, German, French and Spanish.
 COMMON_WORDS = tuple(dict.fromkeys((
@@ -115,20 +115,23 @@ def judged(rows: DataFrame, references: list[Row], max_chars: float = 0.3, max_s
 
     A text is dropped if its characters alone are further than ``max_chars``, or both distances together
     exceed ``max_sum``.  Texts under ``min_words`` words are too short for a histogram and get no distance.
-    The base rules decide alone on texts whose language has no reference or is not known.
+    A text is compared with every language of its script, whatever its own label says: with those that are
+    mostly written in ASCII, or with the others.  The base rules decide alone if there is none.
     """
     df = rows.withColumn("base_failed", base_failed())
     df = df.withColumns({"_chars": _sum(F.col("chars")), "_common": _sum(F.col("common"))})
     long_enough = (F.col("n_words") >= min_words) & (F.col("_chars") > 0)
     if references:
-        each = [F.struct((divergence("common", r["common"]) + divergence("chars", r["chars"])).alias("sum"), F.lit(r["lang"]).alias("nearest"),
-                         divergence("common", r["common"]).alias("common"), divergence("chars", r["chars"]).alias("chars")) for r in references]
+        non_ascii = CHARACTER_CLASSES.index(NON_ASCII)
+        foreign = F.col("chars")[non_ascii] * 2 > F.col("_chars")
+        each = [F.when(foreign == F.lit(r["chars"][non_ascii] * 2 > sum(r["chars"])),
+                       F.struct((divergence("common", r["common"]) + divergence("chars", r["chars"])).alias("sum"), F.lit(r["lang"]).alias("nearest"),
+                                divergence("common", r["common"]).alias("common"), divergence("chars", r["chars"]).alias("chars"))) for r in references]
         nearest = F.when(long_enough, reduce(lambda a, b: F.least(a, b), each) if len(each) > 1 else each[0])
     else:
         nearest = F.lit(None).cast("struct<sum double, nearest string, common double, chars double>")
     df = df.withColumn("_nearest", nearest)
-    known = F.col("lang").isin([r["lang"] for r in references])
-    far = F.coalesce(known & ((F.col("_nearest.chars") > max_chars) | (F.col("_nearest.sum") > max_sum)), F.lit(False))
+    far = F.coalesce((F.col("_nearest.chars") > max_chars) | (F.col("_nearest.sum") > max_sum), F.lit(False))
     return df.select(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & ~far).alias("kept"),
         F.col("_nearest.nearest").alias("nearest_lang"), F.col("_nearest.chars").alias("char_distance"), F.col("_nearest.common").alias("word_distance"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -96,41 +97,48 @@ def set_bits(keys: DataFrame, depth: int, size: int, hashes: int, chunk: int = 4
     return out[:size]
 
 
-def build_cascade(universe: DataFrame, key: str, listed: str, bits_per_key: int = 10, hashes: int = 5) -> Cascade:
-    """A cascade over keys with a boolean ``listed``, exact for each of them."""
-    first, second = key_hashes(key)
-    keys = settled(universe.select(first.alias("first"), second.alias("second"), F.col(listed).alias("listed")).distinct())
-    inside, opposed = keys.where("listed"), keys.where("not listed")
+def build_cascade(listed: DataFrame, universe: DataFrame, bits_per_key: int = 10, hashes: int = 5) -> Cascade:
+    """A cascade over keys, given by their two hashes ``(first, second)``, that is exact for each key of ``universe``.
+
+    Only the keys that pass the first level, the listed ones and about one in a hundred others, are compared with the list.
+    """
+    inside, opposed = settled(listed.distinct()), universe
     levels: list[np.ndarray] = []
     while count := inside.count():
         size = max(8, -(-count * bits_per_key // 8))
         levels.append(set_bits(inside, len(levels), size, hashes))
         one_level = Cascade((levels[-1],), hashes, len(levels) - 1)
         passes = F.pandas_udf(lambda a, b, f=one_level: pd.Series(f.holds(a.to_numpy(), b.to_numpy())), "boolean")
-        inside, opposed = settled(opposed.where(passes("first", "second"))), inside
+        mistakes = opposed.where(passes("first", "second"))
+        if len(levels) == 1:
+            mistakes = mistakes.distinct().join(inside, ["first", "second"], "left_anti")
+        inside, opposed = settled(mistakes), inside
     return Cascade(tuple(levels), hashes)
 
 
 def listed_keys(pages: DataFrame, key: str, listed: DataFrame, name: str, max_bytes: int = 64 << 20, bits_per_key: int = 10) -> DataFrame:
     """Add the boolean ``name``: whether the row's non-null ``key`` is in the one column of ``listed``.
 
-    Every task gets the whole cascade.  Should the listed keys need more than ``max_bytes``, the
-    keys are joined instead, which is as exact.
+    Every task gets a whole cascade.  A list that needs more than ``max_bytes`` is split by a hash of
+    the keys into several cascades, each of which judges its own share of the rows.
     """
-    wanted = listed.toDF("_listed").where("_listed is not null").distinct()
-    universe = settled(pages.select(F.col(key).alias("key")).distinct().join(wanted, F.col("key") == F.col("_listed"), "left")
-                       .select("key", F.col("_listed").isNotNull().alias("listed")))
-    held = universe.agg(F.count_if("listed"), F.count(F.lit(1))).first()
-    # The second level holds the keys that pass the first by mistake, about one in a hundred.
-    if (held[0] + held[1] / 100) * bits_per_key / 8 > max_bytes:
-        return pages.join(universe.select(F.col("key").alias(key), F.col("listed").alias(name)), key, "left")
-    cascade = build_cascade(universe, "key", "listed", bits_per_key)
-
-    @F.pandas_udf("boolean")
-    def holds(first: pd.Series, second: pd.Series) -> pd.Series:
-        return pd.Series(cascade.holds(first.to_numpy(), second.to_numpy()))
-
-    return pages.withColumn(name, holds(*key_hashes(key)))
+    hashed = lambda rows, column: rows.select(*[h.alias(n) for h, n in zip(key_hashes(column), ("first", "second"))])
+    wanted = settled(hashed(listed.toDF("_listed").where("_listed is not null"), "_listed").distinct())
+    parts = max(1, -(-wanted.count() * bits_per_key // (8 * max_bytes)))
+    universe = hashed(pages.where(F.col(key).isNotNull()), key)
+    share = lambda first, part: F.pmod(first, F.lit(parts)) == part
+
+    def judged(part: int) -> DataFrame:
+        cascade = build_cascade(wanted.where(share(F.col("first"), part)), universe.where(share(F.col("first"), part)), bits_per_key)
+
+        @F.pandas_udf("boolean")
+        def holds(first: pd.Series, second: pd.Series) -> pd.Series:
+            return pd.Series(cascade.holds(first.to_numpy(), second.to_numpy()))
+
+        found = F.col(key).isNotNull() & holds(*key_hashes(key))
+        return pages.where(share(key_hashes(key)[0], part)).withColumn(name, found)
+
+    return reduce(DataFrame.unionAll, [judged(part) for part in range(parts)])
 
 
 def filtered(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url", key: str = "page_id") -> DataFrame:
