@@ -98,7 +98,8 @@ def links(fingerprints: DataFrame, max_distance: int = 2, crowd: int = 1000) ->
     x, y = keyed.alias("x"), keyed.alias("y")
     same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in key]
     near = F.bit_count(F.col("x.f").bitwiseXOR(F.col("y.f"))) <= max_distance
-    found = x.join(y, [*same, F.col("x.f") < F.col("y.f"), near]).select(F.col("x.f").alias("a"), F.col("y.f").alias("b"))
+    # A fingerprint has 64 keys, so the keys outgrow the size that Spark expects of them and must not be broadcast.
+    found = x.join(y.hint("merge"), [*same, F.col("x.f") < F.col("y.f"), near]).select(F.col("x.f").alias("a"), F.col("y.f").alias("b"))
     if not crowded:
         return found
     flips = [F.col("f").bitwiseXOR(F.lit(1 << b if b < 63 else -(1 << 63))) for b in range(64)]
