@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from lathe.operators import recommend
 from lathe.operators.clustering import cost
 from lathe.operators.encoding import assembler, fit_category_encoder
 from lathe.operators.profile import pivot_sum
@@ -101,6 +102,14 @@ def test_a_pivot_takes_any_number_of_columns(spark):
     assert len(pivot_sum(df, "r", "c", "v").columns) == 10_002
 
 
+def test_a_factorisation_frees_its_files_in_every_iteration(spark, monkeypatch):
+    """MLlib deletes the shuffle files of an iteration when it checkpoints, for which the session needs a folder."""
+    named = []
+    monkeypatch.setattr(recommend, "work_root", named.append)
+    recommend.rating_input(spark, spark.createDataFrame([(1, 2, 3.0)], "user_id int, course_id int, rating double")).release()
+    assert named == [spark] and recommend.als().getCheckpointInterval() == 1
+
+
 def test_factorisation_blocks_follow_the_row_count(spark):
     data = rating_input(spark, spark.range(1000).select("id"), rows_per_block=100)
     data.release()
