@@ -158,9 +158,12 @@ def pivot_sum(df: DataFrame, row: str, column: str, value: str, values: Sequence
 
     Missing cells are NULL.  Without ``values`` the distinct column values
     are looked up first (one small aggregation), as each becomes a column of
-    the plan; with a value list no lookup is needed.
+    the plan; with a value list no lookup is needed.  Cells are summed and
+    brought together by row before they are spread over the columns, so no
+    wide row is shuffled.
     """
     if values is None:
         found = df.select(column).distinct().collect()
         values = sorted(r[0] for r in found if r[0] is not None)
-    return df.groupBy(row).pivot(column, list(values)).agg(F.sum(value))
+    cells = df.groupBy(row, column).agg(F.sum(value).alias(value)).repartition(row)
+    return cells.groupBy(row).pivot(column, list(values)).agg(F.first(value))

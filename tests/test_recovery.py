@@ -102,6 +102,14 @@ def test_a_pivot_takes_any_number_of_columns(spark):
     assert len(pivot_sum(df, "r", "c", "v").columns) == 10_002
 
 
+def test_a_pivot_shuffles_cells_and_no_wide_rows(spark, capsys):
+    df = spark.createDataFrame([(1, 7, 1.0), (1, 7, 2.0), (1, 8, None), (2, None, 5.0), (None, 8, 4.0)], "r int, c int, v double")
+    wide = pivot_sum(df, "r", "c", "v")
+    wide.explain()
+    assert "partial_pivotfirst" in capsys.readouterr().out.split("Exchange")[0]
+    assert {tuple(row) for row in wide.collect()} == {(1, 3.0, None), (2, None, None), (None, None, 4.0)}
+
+
 def test_a_factorisation_frees_its_files_in_every_iteration(spark, monkeypatch):
     """MLlib deletes the shuffle files of an iteration when it checkpoints, for which the session needs a folder."""
     named = []
