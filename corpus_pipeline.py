@@ -35,7 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     named = docs.withColumn("_row", row)
     groups = near_duplicates(named, key="_row", shingle=3, max_distance=2)
     first = groups.where("_row = component_id").groupBy("_row").agg(F.count(F.lit(1)).alias("_rows"))
-    kept = named.join(first, "_row")
+    # Most documents are kept, so their list grows with the corpus and is not broadcast.
+    kept = named.join(first.hint("merge"), "_row")
     # Few rows are repeated whole, so only these are grouped with their texts.
     return kept.where("_rows = 1").unionAll(kept.where("_rows > 1").dropDuplicates(["_row"])).select(docs.columns)
 

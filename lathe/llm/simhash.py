@@ -122,10 +122,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     prints = settled(docs.select(F.col(key).alias("id"), fingerprint(text, shingle).alias("f")))
     classes = settled(prints.groupBy("f").agg(F.min("id").alias("id")))
     groups = components(links(classes, max_distance)).withColumnRenamed("node", "f")
-    roots = groups.join(classes, "f").groupBy("component").agg(F.min("id").alias("root"))
+    # Lists of classes grow with the number of texts, so none is broadcast.
+    roots = groups.join(classes.hint("merge"), "f").groupBy("component").agg(F.min("id").alias("root"))
     linked = groups.join(roots, "component").select("f", "root")
-    of_class = classes.join(linked, "f", "left").select("f", F.coalesce("root", "id").alias("component_id"))
-    return prints.join(of_class, "f").select(F.col("id").alias(key), F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"), "component_id")
+    of_class = classes.join(linked.hint("merge"), "f", "left").select("f", F.coalesce("root", "id").alias("component_id"))
+    return prints.join(of_class.hint("merge"), "f").select(F.col("id").alias(key), F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
