@@ -14,6 +14,7 @@ from lathe.operators.clustering import cost
 from lathe.operators.encoding import assembler, fit_category_encoder
 from lathe.operators.profile import pivot_sum
 from lathe.operators.recommend import rating_input
+from lathe.plans import courses
 from lathe.plans.loading import sale_day, upsert_chapter_views
 from lathe.session import content_tag
 from lathe.sources import merge
@@ -118,6 +119,20 @@ def test_a_factorisation_frees_its_files_in_every_iteration(spark, monkeypatch):
     assert named == [spark] and recommend.als().getCheckpointInterval() == 1
 
 
+def test_tuned_factorisations_free_their_files_before_the_next_fit(spark, tmp_path, monkeypatch):
+    """The disk never holds the shuffle files of several fits."""
+    views = spark.range(200).selectExpr("id % 20 AS user_id", "CAST(id % 7 AS int) AS course_id", "id / 200 AS proportion_watched")
+    views.write.parquet(f"{tmp_path}/course_views.parquet")
+    steps, fit = [], courses.als
+    monkeypatch.setattr(courses, "als", lambda **kw: steps.append("fit") or fit(**kw))
+    monkeypatch.setattr(courses, "free_shuffle_files", lambda spark: steps.append("free"))
+    monkeypatch.setattr(courses, "RANKS", [2])
+    monkeypatch.setattr(courses, "REG_PARAMS", [0.1, 1.0])
+    assert courses.course_model_tuning(spark, str(tmp_path)).count() == 2
+    # The best of the two is fitted once more.
+    assert steps == ["fit", "free"] * 3
+
+
 def test_factorisation_blocks_follow_the_row_count(spark):
     data = rating_input(spark, spark.range(1000).select("id"), rows_per_block=100)
     data.release()
