@@ -139,6 +139,14 @@ def test_factorisation_blocks_follow_the_row_count(spark):
     assert data.blocks == 4
 
 
+def test_ratings_in_enough_partitions_are_not_shuffled_before_a_fit(spark):
+    """A fit fills the disk with ratings and with the factors sent to item blocks, so both are kept few."""
+    rows = spark.range(0, 1000, 1, 8)
+    data = rating_input(spark, rows, rows_per_block=1)
+    assert data.ratings is rows and (data.blocks, data.item_blocks) == (32, 8)
+    assert rating_input(spark, rows, rows_per_block=1, rows_per_item_block=100).item_blocks == 10
+
+
 def test_sale_dates_end_after_the_time(spark):
     dates = spark.createDataFrame([("20250102T000000",), ("20250102T000000\n",)], "d string")
     assert [r[0] for r in dates.select(sale_day(F.col("d"))).collect()] == [datetime.date(2025, 1, 2), None]
