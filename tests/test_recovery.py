@@ -147,6 +147,17 @@ def test_ratings_in_enough_partitions_are_not_shuffled_before_a_fit(spark):
     assert rating_input(spark, rows, rows_per_block=1, rows_per_item_block=100).item_blocks == 10
 
 
+def test_held_out_ratings_are_dealt_out_once(spark, tmp_path, monkeypatch):
+    """The fit and the scores read stored rows and do not shuffle all ratings again."""
+    views = spark.range(200).selectExpr("id % 20 AS user_id", "CAST(id % 7 AS int) AS course_id", "id / 200 AS proportion_watched")
+    views.write.parquet(f"{tmp_path}/course_views.parquet")
+    read, sized = [], courses.rating_input
+    monkeypatch.setattr(courses, "rating_input", lambda spark, rows: read.extend(rows.inputFiles()) or sized(spark, rows))
+    report = courses.course_als_holdout_rmse(spark, str(tmp_path)).first()
+    assert report.n_train + report.n_holdout == 200
+    assert read and not any("course_views.parquet" in file for file in read)
+
+
 def test_sale_dates_end_after_the_time(spark):
     dates = spark.createDataFrame([("20250102T000000",), ("20250102T000000\n",)], "d string")
     assert [r[0] for r in dates.select(sale_day(F.col("d"))).collect()] == [datetime.date(2025, 1, 2), None]
