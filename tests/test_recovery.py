@@ -14,6 +14,7 @@ from lathe.operators.clustering import cost
 from lathe.operators.encoding import assembler, fit_category_encoder
 from lathe.operators.profile import pivot_sum
 from lathe.operators.recommend import rating_input
+from lathe.operators.tuning import training_frame
 from lathe.plans import courses
 from lathe.plans.loading import sale_day, upsert_chapter_views
 from lathe.session import content_tag
@@ -158,6 +159,13 @@ def test_held_out_ratings_are_dealt_out_once(spark, tmp_path, monkeypatch):
     assert read and not any("course_views.parquet" in file for file in read)
 
 
+def test_training_rows_fill_a_few_tasks_for_each_slot(spark):
+    """Each task of each iteration reports to the driver, so their number stops growing with the rows."""
+    frame = training_frame(spark.range(1000), rows_per_partition=10)
+    assert frame.rdd.getNumPartitions() == 3 * spark.sparkContext.defaultParallelism
+    frame.unpersist()
+
+
 def test_sale_dates_end_after_the_time(spark):
     dates = spark.createDataFrame([("20250102T000000",), ("20250102T000000\n",)], "d string")
     assert [r[0] for r in dates.select(sale_day(F.col("d"))).collect()] == [datetime.date(2025, 1, 2), None]
