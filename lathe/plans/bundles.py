@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +15,84 @@ from lathe.session import job_path
 from lathe.sources.sinks import read_back, write_table
 
 
+BASKETS_PER_TASK = 100_000
+ITEM_TYPES = {"int": pa.int32(), "bigint": pa.int64()}
+
+
+def _bitmaps(batches: Iterator[pa.RecordBatch], wanted: set[int] | None, one_in: int) -> tuple[dict[int, np.ndarray], int]:
+    """For each item the baskets of one task that hold it, as a bitmap, and their number.
+
+    Without ``wanted`` items, those that at least one basket in ``one_in`` holds.
+    """
+    held, ends, n = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    for batch in batches:
+        lists = batch.column(0)
+        sizes = np.diff(lists.offsets.to_numpy())
+        held.append(lists.flatten().to_numpy(zero_copy_only=False))
+        ends.append(n + np.repeat(np.arange(len(sizes)), sizes))
+        n += len(sizes)
+    items, baskets = np.concatenate(held), np.concatenate(ends)
+    order = np.argsort(items, kind="stable")
+    names, starts = np.unique(items[order], return_index=True)
+    maps = {}
+    for name, rows in zip(names.tolist(), np.split(baskets[order], starts[1:])):
+        if len(rows) * one_in >= n if wanted is None else name in wanted:
+            present = np.zeros(n, bool)
+            present[rows] = True
+            maps[name] = np.packbits(present)
+    return maps, n
+
+
+def _common(maps: dict[int, np.ndarray], least: float) -> Iterator[tuple[int, ...]]:
+    """Every set of items that ``least`` baskets or more hold together, its items in ascending order."""
+    open_sets = [((), sorted(maps.items()))]
+    while open_sets:
+        items, further = open_sets.pop()
+        for i, (item, baskets) in enumerate(further):
+            yield (*items, item)
+            both = [(other, baskets & rows) for other, rows in further[i + 1 :]]
+            both = [(other, rows) for other, rows in both if np.bitwise_count(rows).sum() >= least]
+            if both:
+                open_sets.append(((*items, item), both))
+
+
 def frequent_sets(pairs: DataFrame, basket: str, item: str, one_in: int) -> tuple[DataFrame, int]:
-    """Rows ``(items, freq)``: every set of items that at least one basket in ``one_in`` holds, and the number of baskets."""
-    baskets = pairs.groupBy(basket).agg(F.collect_set(item).alias("items")).select("items").persist()
+    """Rows ``(items, freq)``: every set of items that at least one basket in ``one_in`` holds, and the number of baskets.
+
+    Items are int or bigint.  A set that reaches this share of all baskets reaches it among those of some task too.  So each task first finds the
+    sets that are frequent among its own baskets, then all of these are counted in every task.  Tasks
+    hold many baskets, as chance makes more sets frequent among few.
+    """
+    kind = pairs.schema[item].dataType.simpleString()
+    about = pairs.agg(F.approx_count_distinct(basket)).first()[0]
+    baskets = pairs.repartition(max(1, about // BASKETS_PER_TASK), basket).groupBy(basket).agg(F.collect_set(item).alias("items")).select("items")
+    baskets = baskets.persist()
+
+    def local(batches):
+        maps, n = _bitmaps(batches, None, one_in)
+        found = _common(maps, n / one_in)
+        while some := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_pydict({"items": some}, pa.schema([("items", pa.list_(ITEM_TYPES[kind]))]))
+
     try:
         n = baskets.count()
-        least = -(-n // one_in)
-        # Half a basket less, so that rounding can't lose a set that just reaches the share.
-        model = FPGrowth(itemsCol="items", minSupport=max(0.0, (least - 0.5) / max(1, n))).fit(baskets)
-        found = model.freqItemsets.where(F.col("freq") >= least).checkpoint() if n else model.freqItemsets
+        candidates = sorted(tuple(r[0]) for r in baskets.mapInArrow(local, f"items array<{kind}>").distinct().collect())
+        wanted = {i for items in candidates for i in items}
+
+        def count(batches):
+            maps, _ = _bitmaps(batches, wanted, one_in)
+            none, counts, path = np.zeros(0, np.uint8), np.zeros(len(candidates), np.int64), []
+            for k, items in enumerate(candidates):
+                # In this order a set comes right after those it begins with.
+                del path[len(items) - 1 :]
+                rows = maps.get(items[-1], none)
+                path.append(rows if not path else path[-1] & rows if len(rows) and len(path[-1]) else none)
+                counts[k] = np.bitwise_count(path[-1]).sum()
+            yield pa.RecordBatch.from_pydict({"place": np.arange(len(candidates)), "freq": counts})
+
+        counted = baskets.mapInArrow(count, "place long, freq long").groupBy("place").agg(F.sum("freq").alias("freq"))
+        named = pairs.sparkSession.createDataFrame(list(enumerate(map(list, candidates))), f"place long, items array<{kind}>")
+        found = named.join(counted.where(F.col("freq") * one_in >= n), "place").select("items", "freq").checkpoint()
     finally:
         baskets.unpersist()
     return found, n

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from lathe.plans import lifecycle
+from lathe.plans import bundles, lifecycle
 from lathe.plans.bundles import frequent_sets
 from lathe.sources.schemas import CHAPTER_VIEWS
 from lathe.streaming.lapses import lapsed_subscriber_alerts
@@ -96,3 +96,14 @@ def test_frequent_sets_equal_counts_of_all_sets(spark):
     counts = {s: sum(set(s) <= items for items in held.values()) for size in range(1, 8) for s in combinations(range(9), size)}
     assert n == 120
     assert {tuple(sorted(r["items"])): r.freq for r in found.collect()} == {s: c for s, c in counts.items() if c >= 6}
+
+
+def test_frequent_sets_of_many_tasks_equal_counts_of_all_sets(spark, monkeypatch):
+    """No task sees all baskets, and a set may be rare in most of them."""
+    monkeypatch.setattr(bundles, "BASKETS_PER_TASK", 40)
+    draw = random.Random(2)
+    held = {user: set(draw.sample(range(8), draw.randrange(1, 6))) for user in range(300)}
+    found, n = frequent_sets(spark.createDataFrame([(u, c) for u in held for c in held[u]], "u int, c bigint"), "u", "c", one_in=10)
+    counts = {s: sum(set(s) <= items for items in held.values()) for size in range(1, 6) for s in combinations(range(8), size)}
+    assert n == 300
+    assert {tuple(r["items"]): r.freq for r in found.collect()} == {s: c for s, c in counts.items() if c >= 30}
