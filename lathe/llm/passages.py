@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lathe.llm.common import table
-from lathe.session import work_root
+from lathe.session import free_shuffle_files, work_root
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -182,9 +182,13 @@ def _partings(a: np.ndarray, b: np.ndarray, meetings: list[tuple[int, int, int]]
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder as Parquet, which takes a fraction of a checkpoint's room."""
+    """``df`` written to the shared folder as Parquet, which takes a fraction of a checkpoint's room.
+
+    What was shuffled to make it is freed, so the disk holds the shuffles of one step only.
+    """
     path = f"{work_root(df.sparkSession)}/passages-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    free_shuffle_files(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -243,10 +247,11 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 out += [(i, None, start, n, None, None, sign) for sign, start, n in _partings(own, known, apart, least)]
             yield pd.DataFrame(out, columns=["id", "other", "a", "b", "c", "d", "sign"], dtype=object)
 
-    groups = rows.mapInPandas(windows, f"id {id_type}, sign long, x int").withColumn("n", F.lit(1))
+    groups = rows.mapInPandas(windows, f"id {id_type}, sign long, x int")
     compared = []
     while True:
-        groups = stored(groups)
+        # Dealt out by signature once, both to find the centres and to meet them.
+        groups = stored(groups).where("id is not null and sign is not null").repartition("sign")
         # What is left of a few texts is compared each with each, so that nothing of them remains.
         places = groups.groupBy("sign", "id").agg(F.min("x").alias("x")) if compared else groups
         few = F.col("texts") <= (12 if compared else 2)
@@ -256,6 +261,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             each = places.select("sign", F.struct("id", "x").alias("other")).join(first.where("all").select("sign"), "sign")
             centres = first.where("not all").unionByName(each.withColumn("all", F.lit(True)))
         met = groups.join(centres, "sign").where(F.col("id") > F.col("other.id"))
+        met = met if compared else met.withColumn("n", F.lit(1))
         pairs = stored(met.groupBy("id", F.col("other.id").alias("other")).agg(F.collect_set(F.struct("x", "n", F.col("other.x").alias("y"), "all")).alias("met")))
         if compared and pairs.isEmpty():
             break

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from lathe.llm import passages
 from lathe.llm.passages import compact_windows, shared_signatures, shingles
 
 LEAST = 20
@@ -28,3 +29,13 @@ def test_equal_passages_share_signatures_whatever_stands_around_them():
     assert len(signs[0] & signs[1]) >= 1 and not signs[2] & (signs[0] | signs[1] | signs[3])
     assert all(0 <= p < len(texts[t]) for t, p in zip(text, place))
     assert not len(shared_signatures([], LEAST, seeds)[0])
+
+
+def test_every_step_frees_what_it_shuffled(spark, monkeypatch):
+    """Else the disk holds the signatures and texts of all steps at once."""
+    freed, free = [], passages.free_shuffle_files
+    monkeypatch.setattr(passages, "free_shuffle_files", lambda spark: freed.append(spark) or free(spark))
+    shared = " ".join(f"same{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, f"start{i} {shared} end{i}") for i in range(3)], "doc_id int, text string")
+    assert sorted(map(tuple, passages.repeated_passages(docs).collect())) == [(0, 1, 60, 1), (1, 1, 60, 0), (2, 1, 60, 0)]
+    assert len(freed) >= 3
