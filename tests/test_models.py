@@ -3,8 +3,10 @@ import os
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
+from lathe.operators import recommend
 from lathe.operators.clustering import fit_kmeans, sweep
 from lathe.operators.encoding import assembler
 from lathe.operators.linear import linear_regression, logistic_regression
@@ -176,3 +178,26 @@ def test_als_scores_are_factor_dot_products_and_topk_is_brute_force(spark, small
         cand = [(users[uid] @ items[i]) for i in item_ids if (uid, i) not in seen]
         assert np.allclose(np.sort(g.score.to_numpy())[::-1], np.sort(cand)[::-1][: len(g)], rtol=1e-4, atol=1e-3)
         assert len(g) == min(5, len(cand))
+
+
+def test_many_ratings_of_a_catalogue_are_fitted_as_well_as_by_mllib(spark, tmp_path, monkeypatch):
+    """Repeated pairs count as often as they occur, and the users' factors solve their own least squares."""
+    draw = np.random.default_rng(4)
+    taste, kind = draw.random((200, 3)), draw.random((30, 3))
+    rows = [(int(u) - 100, int(i), float(taste[u] @ kind[i] * 50 + draw.normal(0, 5))) for u, i in zip(draw.integers(0, 200, 4000), draw.integers(0, 30, 4000))]
+    ratings = spark.createDataFrame(rows, "user_id bigint, course_id int, rating double")
+    error = lambda model: model.transform(ratings).selectExpr("sqrt(avg(pow(rating - prediction, 2)))").first()[0]
+    estimator = recommend.als(rank=4)
+    expected = error(estimator.fit(ratings))
+    monkeypatch.setattr(recommend, "MANY_RATINGS", 1000)
+    monkeypatch.setattr(type(estimator), "_fit", None)
+    data = recommend.rating_input(spark, ratings)
+    data.fit(estimator).write().save(f"{tmp_path}/model")
+    data.release()
+    model = ALSModel.load(f"{tmp_path}/model")
+    assert error(model) < 1.05 * expected and model.recommendForAllUsers(5).count() == 200
+    users, items = ({r.id: np.array(r.features) for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    for user in list(users)[:20]:
+        y = np.array([items[i] for u, i, _ in rows if u == user])
+        r = np.array([r for u, _, r in rows if u == user])
+        assert np.allclose(users[user], np.linalg.solve(y.T @ y + 0.1 * len(r) * np.eye(4), y.T @ r), rtol=1e-2, atol=1e-2)
